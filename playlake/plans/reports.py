@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from playlake.functions.labels import (PLAY_SOURCES, canonical_source,
                                        canonical_subscription)
 from playlake.operators.core import count_by, enriched_dataset, sort_report
+from playlake.operators.ranking import top_n_per_group
+from playlake.plans.sqltext import canonical_source as sql_canonical_source
+from playlake.plans.sqltext import canonical_subscription as sql_canonical_subscription
 from playlake.sources import tables
 
 REPORT_KEYS = ("zipcode", "subscription_type")
@@ -69,3 +72,108 @@ def daily_zip_subscription_counts(spark: SparkSession, root: str) -> DataFrame:
     """The daily report for every batch day at once."""
     keys = ("batch_day",) + REPORT_KEYS
     return sort_report(count_by(_dataset(spark, root), keys, "spins"), keys)
+
+
+def top_artists_per_zip(spark: SparkSession, root: str) -> DataFrame:
+    """The three most played artists in each zip code of the enriched dataset."""
+    per_artist = (_dataset(spark, root).where(F.col("zipcode").isNotNull())
+                  .groupBy("zipcode", "artist_id").agg(F.count(F.lit(1)).alias("plays")))
+    ranked = top_n_per_group(per_artist, ["zipcode"],
+                             [F.col("plays").desc(), F.col("artist_id").asc()], 3, "artist_id")
+    return ranked.select("zipcode", "rank", "artist_id", "plays")
+
+
+TOP_ARTISTS_PER_ZIP_SQL = f"""
+WITH a AS (SELECT zipcode, artist_id, count(*) AS plays FROM ({ENRICHED_DATASET_SQL}) d
+           WHERE zipcode IS NOT NULL GROUP BY zipcode, artist_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY zipcode ORDER BY plays DESC, artist_id) AS rk FROM a)
+SELECT zipcode, CAST(rk AS INTEGER) AS rank, artist_id, plays FROM r WHERE rk <= 3
+"""
+
+
+def daily_plays_by_subscription(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch day and canonical subscription type: plays, listeners, seconds."""
+    ds = _dataset(spark, root).withColumn("t", canonical_subscription("subscription_type"))
+    return (ds.groupBy("batch_day", F.col("t").alias("subscription_type"))
+            .agg(F.count(F.lit(1)).alias("plays"),
+                 F.count_distinct("listener_id").alias("listeners"),
+                 F.sum("elapsed_seconds").cast("long").alias("seconds")))
+
+
+DAILY_PLAYS_BY_SUBSCRIPTION_SQL = f"""
+SELECT batch_day, {sql_canonical_subscription()} AS subscription_type, count(*) AS plays,
+       count(DISTINCT listener_id) AS listeners, CAST(sum(elapsed_seconds) AS BIGINT) AS seconds
+FROM ({ENRICHED_DATASET_SQL}) d GROUP BY ALL
+"""
+
+
+def listening_time_by_zip(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch day and zip code: seconds, plays and listeners."""
+    return (_dataset(spark, root).groupBy("batch_day", "zipcode")
+            .agg(F.sum("elapsed_seconds").cast("long").alias("seconds"),
+                 F.count(F.lit(1)).alias("plays"),
+                 F.count_distinct("listener_id").alias("listeners")))
+
+
+LISTENING_TIME_BY_ZIP_SQL = f"""
+SELECT batch_day, zipcode, CAST(sum(elapsed_seconds) AS BIGINT) AS seconds, count(*) AS plays,
+       count(DISTINCT listener_id) AS listeners
+FROM ({ENRICHED_DATASET_SQL}) d GROUP BY ALL
+"""
+
+
+def plays_by_age_gender(spark: SparkSession, root: str) -> DataFrame:
+    """Plays, listeners and seconds per raw age bucket and gender."""
+    return (_dataset(spark, root).groupBy("age", "gender")
+            .agg(F.count(F.lit(1)).alias("plays"),
+                 F.count_distinct("listener_id").alias("listeners"),
+                 F.sum("elapsed_seconds").cast("long").alias("seconds")))
+
+
+PLAYS_BY_AGE_GENDER_SQL = f"""
+SELECT age, gender, count(*) AS plays, count(DISTINCT listener_id) AS listeners,
+       CAST(sum(elapsed_seconds) AS BIGINT) AS seconds
+FROM ({ENRICHED_DATASET_SQL}) d GROUP BY ALL
+"""
+
+
+def _source_column(label: str) -> str:
+    return label.lower().replace(" ", "_")
+
+
+def source_mix_by_subscription(spark: SparkSession, root: str) -> DataFrame:
+    """Plays pivoted: one row per canonical subscription type, one column per
+    canonical play source, plus ``other``.  The pivot values are listed up
+    front, so Spark needs no extra pass to discover them."""
+    ds = (_dataset(spark, root)
+          .withColumn("t", canonical_subscription("subscription_type"))
+          .withColumn("src", F.coalesce(canonical_source("play_source"), F.lit("other"))))
+    values = list(PLAY_SOURCES) + ["other"]
+    pivoted = ds.groupBy("t").pivot("src", values).agg(F.count(F.lit(1)))
+    return pivoted.select(
+        F.col("t").alias("subscription_type"),
+        *[F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long").alias(_source_column(v)) for v in values])
+
+
+SOURCE_MIX_BY_SUBSCRIPTION_SQL = f"""
+SELECT {sql_canonical_subscription()} AS subscription_type,
+       {', '.join(f"count(*) FILTER (WHERE {sql_canonical_source()} = '{s}') AS {_source_column(s)}" for s in PLAY_SOURCES)},
+       count(*) FILTER (WHERE {sql_canonical_source()} IS NULL) AS other
+FROM ({ENRICHED_DATASET_SQL}) d GROUP BY 1
+"""
+
+
+def zip_subscription_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The zip and subscription report with zip subtotals and a grand total.
+    ``level`` tells subtotal rows (1, 0) from groups whose value is null (2)."""
+    rolled = _dataset(spark, root).rollup("zipcode", "subscription_type").agg(
+        F.count(F.lit(1)).alias("spins"), F.grouping_id().alias("gid"))
+    return rolled.select((F.lit(2) - F.bit_count("gid")).cast("int").alias("level"),
+                         "zipcode", "subscription_type", "spins")
+
+
+ZIP_SUBSCRIPTION_ROLLUP_SQL = f"""
+SELECT CAST(2 - (grouping(zipcode) + grouping(subscription_type)) AS INTEGER) AS level,
+       zipcode, subscription_type, count(*) AS spins
+FROM ({ENRICHED_DATASET_SQL}) d GROUP BY ROLLUP (zipcode, subscription_type)
+"""
