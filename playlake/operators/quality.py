@@ -42,14 +42,23 @@ def _known_ids(listeners: DataFrame, flag: str) -> DataFrame:
     return listeners.select("listener_id").distinct().withColumn(flag, F.lit(True))
 
 
-def join_check(spins: DataFrame, listeners: DataFrame) -> DataFrame:
-    flagged = spins.join(_known_ids(latest_snapshot(listeners), "known"), "listener_id", "left")
-    return (flagged.groupBy("batch_day")
+def check_join(fact: DataFrame, dimension: DataFrame, key: str = "listener_id",
+               by: tuple[str, ...] = ()) -> DataFrame:
+    """Fact rows that find a dimension row on ``key`` and those orphaned
+    (null keys included), optionally per group ``by``.  Each fact row counts
+    once, however many dimension rows share its key."""
+    ids = dimension.select(key).distinct().withColumn("__known", F.lit(True))
+    return (fact.join(ids, key, "left").groupBy(*by)
             .agg(F.count(F.lit(1)).alias("total"),
-                 F.count_if(F.col("known")).alias("matched"),
-                 F.count_if(F.col("listener_id").isNull()).alias("null_listener"))
-            .select("batch_day", "total", "matched",
-                    (F.col("total") - F.col("matched")).alias("orphaned"), "null_listener"))
+                 F.count_if(F.col("__known")).alias("matched"),
+                 F.count_if(F.col(key).isNull()).alias("null_key"))
+            .withColumn("orphaned", F.col("total") - F.col("matched")))
+
+
+def join_check(spins: DataFrame, listeners: DataFrame) -> DataFrame:
+    checked = check_join(spins, latest_snapshot(listeners), "listener_id", ("batch_day",))
+    return checked.select("batch_day", "total", "matched", "orphaned",
+                          F.col("null_key").alias("null_listener"))
 
 
 def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
