@@ -192,6 +192,14 @@ def delivered_days(deliveries: DataFrame, outputs=("dataset", "counts_by_zip_sub
     return logged.withColumn("delivered", done)
 
 
+def undelivered_rows(facts: DataFrame, deliveries: DataFrame, day_column: str = "batch_day") -> DataFrame:
+    """Fact rows of days not fully delivered (a day with one output logged
+    is still pending).  The delivered-day list is one row per day."""
+    done = (delivered_days(deliveries).where("delivered")
+            .select(F.col("day").alias(day_column)))
+    return facts.join(done, day_column, "left_anti")
+
+
 def undelivered_days(spins: DataFrame, deliveries: DataFrame) -> DataFrame:
     per_day = spins.groupBy(F.col("batch_day").alias("day")).agg(F.count(F.lit(1)).alias("n_rows"))
     return (per_day.join(delivered_days(deliveries), "day", "left")

@@ -262,3 +262,17 @@ FROM s LEFT JOIN l ON s.day = l.day
 WHERE NOT (coalesce(list_contains(l.logged, 'dataset'), false)
            AND coalesce(list_contains(l.logged, 'counts_by_zip_sub'), false))
 """
+
+
+def undelivered_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Spins rows of batch days not yet fully delivered: the input of the
+    next backfill run."""
+    return ops.undelivered_rows(tables.spins(spark, root), tables.deliveries(spark, root))
+
+
+UNDELIVERED_ROWS_SQL = f"""
+SELECT {SPIN_LIST} FROM spins WHERE batch_day NOT IN (
+  SELECT day FROM deliveries GROUP BY day
+  HAVING count(*) FILTER (WHERE output = 'dataset') > 0
+     AND count(*) FILTER (WHERE output = 'counts_by_zip_sub') > 0)
+"""

@@ -114,3 +114,16 @@ def line_issues(lines: DataFrame) -> DataFrame:
     spins = issues(SPIN_FILE, len(SPIN_FIELDS), (0, 2, 5, 7), 4)
     listeners = issues(LISTENER_FILE, len(LISTENER_FIELDS), (0, 5), None)
     return spins.unionByName(listeners)
+
+
+def scan_tsv(spark, path: str, schema=None) -> DataFrame:
+    """Read tab-separated files with a header row.
+
+    Without a schema, types are inferred (an extra pass over the files, and
+    zip codes such as ``01234`` become numbers); with a schema the files are
+    read once and values keep the declared type.  Quotes are ordinary
+    characters, as in the delivered files.
+    """
+    reader = spark.read.option("sep", "\t").option("header", True).option("quote", "")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
