@@ -34,7 +34,7 @@ def listeners_df(spark, rows):
 
 
 def as_set(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
 def rows(df):
