@@ -145,25 +145,59 @@ def artist_name_variants(spins: DataFrame) -> DataFrame:
             .where(F.size("names") >= 2))
 
 
+def session_starts(points: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """Mark each distinct (listener_id, date_time) point that starts a session.
+
+    A point starts a session when no earlier point of its listener lies
+    within ``gap_seconds`` before it.  Points are cut into buckets of
+    ``gap_seconds``; the previous point is either in the same bucket (an
+    ordered window over one bucket, so at most ``gap_seconds`` distinct
+    seconds) or is the last point of the bucket just before.
+    """
+    secs = F.unix_seconds("date_time")
+    pts = points.withColumn("bucket", F.floor(secs / gap_seconds))
+    in_bucket = Window.partitionBy("listener_id", "bucket").orderBy("date_time")
+    pts = pts.withColumn("prev", F.lag("date_time").over(in_bucket))
+    last_of_bucket = (pts.groupBy("listener_id", "bucket").agg(F.max("date_time").alias("prev_bucket_last"))
+                      .withColumn("bucket", F.col("bucket") + 1))
+    pts = pts.join(last_of_bucket, ["listener_id", "bucket"], "left")
+    prev = F.coalesce("prev", "prev_bucket_last")
+    return pts.withColumn("is_start", prev.isNull() | (secs - F.unix_seconds(prev) > gap_seconds)) \
+              .drop("prev", "prev_bucket_last")
+
+
+def assign_sessions(starts: DataFrame) -> DataFrame:
+    """Give each point the start of its session: the latest start at or
+    before it.  Within a bucket that is a running maximum over the bucket;
+    otherwise it is carried from earlier buckets through a running maximum
+    over one summary row per active bucket of the listener."""
+    start_time = F.when(F.col("is_start"), F.col("date_time"))
+    in_bucket = (Window.partitionBy("listener_id", "bucket").orderBy("date_time")
+                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    pts = starts.withColumn("start_so_far", F.max(start_time).over(in_bucket))
+    per_bucket = starts.groupBy("listener_id", "bucket").agg(F.max(start_time).alias("bucket_start"))
+    earlier = (Window.partitionBy("listener_id").orderBy("bucket")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = per_bucket.withColumn("carried", F.max("bucket_start").over(earlier)).drop("bucket_start")
+    return (pts.join(carry, ["listener_id", "bucket"])
+            .select("listener_id", "date_time",
+                    F.coalesce("start_so_far", "carried").alias("session_start")))
+
+
 def listening_sessions(spins: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Sessions of each listener's distinct plays, split by gaps of more than
     ``gap_seconds`` between play starts.
 
-    Plays are first reduced to distinct (listener, start time) points, so the
-    ordered window that finds session starts holds one row per second of a
-    listener's activity at most, however many plays share those seconds.
+    Plays are reduced to distinct (listener, start second) points, sessions
+    are found on those points with bucket-bounded windows (see
+    ``session_starts`` and ``assign_sessions``), and plays are then summed
+    per session with partial aggregation, so even one endless session of a
+    hot listener is spread over many tasks.
     """
     plays = dedupe_rows(spins.select(*SPIN_COLUMNS)).where(F.col("listener_id").isNotNull())
     points = plays.select("listener_id", "date_time").distinct()
-    w = Window.partitionBy("listener_id").orderBy("date_time")
-    gap = F.unix_seconds("date_time") - F.unix_seconds(F.lag("date_time").over(w))
-    starts = points.withColumn("is_start", gap.isNull() | (gap > gap_seconds))
-    sessions = starts.withColumn(
-        "session_start",
-        F.max(F.when(F.col("is_start"), F.col("date_time"))).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    tagged = plays.join(sessions.select("listener_id", "date_time", "session_start"),
-                        ["listener_id", "date_time"])
+    sessions = assign_sessions(session_starts(points, gap_seconds))
+    tagged = plays.join(sessions, ["listener_id", "date_time"])
     return (tagged.groupBy("listener_id", "session_start")
             .agg(F.max("date_time").alias("session_end"),
                  F.count(F.lit(1)).alias("plays"),
