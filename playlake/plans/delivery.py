@@ -10,6 +10,7 @@ stopped between its two writes is redone from scratch.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor, as_completed
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,52 +88,68 @@ def stage_datasets(dataset: DataFrame, days: list[dt.date], path: str) -> DataFr
 
 
 def deliver_days(spark: SparkSession, spins: DataFrame, listeners: DataFrame, log: DeliveryLog,
-                 out_root: str, days: list, min_rows: int = 100) -> list[dict]:
+                 out_root: str, days: list, min_rows: int = 100, parallel_days: int = 8) -> list[dict]:
     """Deliver each of ``days`` unless already delivered.
 
+    The pending days' datasets are built in one distributed job and staged;
+    then up to ``parallel_days`` days write their files concurrently (each
+    single-file write occupies one task, so concurrent days keep the cluster
+    busy), and each day is logged as soon as both of its files are written.
+
     Returns one status dict per day: ``skipped``, ``missing`` (no spins),
     ``failed`` (below ``min_rows``; nothing written) or ``delivered``.
     """
     days = [_as_date(d) for d in days]
     done = log.delivered()
     pending = [d for d in days if d not in done]
-    landed = {r["batch_day"] for r in
-              spins.where(F.col("batch_day").isin(pending)).select("batch_day").distinct().collect()} \
-        if pending else set()
-    todo = [d for d in pending if d in landed]
     counts: dict[dt.date, int] = {}
     staged = None
-    if todo:
-        staged = stage_datasets(enriched_dataset(spins, listeners), todo, f"{out_root}/_staging")
+    if pending:
+        staged = stage_datasets(enriched_dataset(spins, listeners), pending, f"{out_root}/_staging")
         counts = {r["batch_day"]: r["n"] for r in
                   staged.groupBy("batch_day").agg(F.count(F.lit(1)).alias("n")).collect()}
-    results = []
+    # Only days without dataset rows need the (cheap) check for landed spins.
+    empty = [d for d in pending if d not in counts]
+    landed = set(counts) | ({r["batch_day"] for r in spins.where(F.col("batch_day").isin(empty))
+                             .select("batch_day").distinct().collect()} if empty else set())
+    results: dict[dt.date, dict] = {}
+    ready = []
     for d in days:
         if d in done:
-            results.append({"day": d, "status": "skipped", "dataset_rows": None, "report_rows": None})
+            results[d] = {"day": d, "status": "skipped", "dataset_rows": None, "report_rows": None}
         elif d not in landed:
-            results.append({"day": d, "status": "missing", "dataset_rows": None, "report_rows": None})
+            results[d] = {"day": d, "status": "missing", "dataset_rows": None, "report_rows": None}
         elif counts.get(d, 0) < min_rows:
-            results.append({"day": d, "status": "failed", "dataset_rows": counts.get(d, 0),
-                            "report_rows": None})
+            results[d] = {"day": d, "status": "failed", "dataset_rows": counts.get(d, 0), "report_rows": None}
         else:
-            day_rows = staged.where(F.col("batch_day") == F.lit(d))
-            n_report = deliver_one(day_rows, out_root, d)
-            log.record(d, {DATASET_OUTPUT: counts[d], REPORT_OUTPUT: n_report})
-            results.append({"day": d, "status": "delivered", "dataset_rows": counts[d],
-                            "report_rows": n_report})
-    return results
+            ready.append(d)
+
+    def deliver(d):
+        return d, deliver_one(staged.where(F.col("batch_day") == F.lit(d)), out_root, d)
+
+    if ready:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_days, len(ready)))) as pool:
+            for fut in as_completed([pool.submit(deliver, d) for d in ready]):
+                d, n_report = fut.result()
+                log.record(d, {DATASET_OUTPUT: counts[d], REPORT_OUTPUT: n_report})
+                results[d] = {"day": d, "status": "delivered", "dataset_rows": counts[d],
+                              "report_rows": n_report}
+    return [results[d] for d in days]
 
 
 def deliver_one(day_rows: DataFrame, out_root: str, day) -> int:
     """Write one day's two files (overwriting any partial earlier attempt)
-    and return the report's row count."""
+    and return the report's row count.
+
+    The report is small (one row per zip code and subscription type); it is
+    computed once and kept in the shared checkpoint folder, so writing and
+    counting it do not re-read the day's dataset.
+    """
     write_delivery_tsv(day_rows.select(*DELIVERED_DATASET_COLUMNS),
                        output_path(out_root, day, DATASET_OUTPUT))
-    report = zip_subscription_report(day_rows)
-    report_path = output_path(out_root, day, REPORT_OUTPUT)
-    write_delivery_tsv(report, report_path, order_by=REPORT_KEYS)
-    return day_rows.select(*REPORT_KEYS).distinct().count()
+    report = zip_subscription_report(day_rows).checkpoint(eager=True)
+    write_delivery_tsv(report, output_path(out_root, day, REPORT_OUTPUT), order_by=REPORT_KEYS)
+    return report.count()
 
 
 def daily_delivery(spark: SparkSession, root: str, day=DEFAULT_DAY, min_rows: int = 100,
