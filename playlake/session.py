@@ -11,9 +11,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC for any session-zone dependent expression,
-# adaptive execution for runtime broadcast decisions, partition coalescing and
-# splitting of skewed join partitions (one listener can hold a third of plays).
+# Settings the jobs are tuned for: UTC for any session-zone dependent
+# expression, adaptive execution for runtime broadcast decisions, partition
+# coalescing and splitting of skewed join partitions (one listener can hold a
+# third of plays).
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +23,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.compression.codec": "snappy",
+    # Streaming state (seen rows, open groups) lives in RocksDB on local disk
+    # and is checkpointed incrementally, so large state does not fill the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

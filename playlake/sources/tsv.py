@@ -1,7 +1,7 @@
 """Parsing landed tab-separated files held as lines ``(file, line_no, line)``.
 
-Files are read line by line (``spark.read.text`` gives the same shape), so a
-malformed line is one bad row, never a failed job.  Every check and cast is a
+Each line is one row, so a malformed line is one bad row, never a failed
+job.  Every check and cast is a
 built-in expression; nothing runs in Python per line.
 """
 
@@ -24,18 +24,6 @@ LISTENER_FIELDS = (("listener_id", "bigint"), ("age", "string"), ("gender", "str
                    ("subscription_type", "string"), ("country", "string"), ("zipcode", "int"))
 
 
-def read_text_files(spark, path: str) -> DataFrame:
-    """Lines of text files as ``(file, line_no, line)``.
-
-    Each file is read whole by one task (``wholetext``), split into lines
-    in the JVM and numbered from 1; files are spread across tasks.
-    """
-    files = spark.read.option("wholetext", True).text(path).select(
-        F.col("_metadata.file_path").alias("file"), F.col("value"))
-    lines = files.select("file", F.posexplode(F.split("value", "\n")).alias("pos", "line"))
-    return lines.select("file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-
-
 def body_lines(lines: DataFrame, file_pattern: str) -> DataFrame:
     """Lines after the header of the matching files, one trailing carriage
     return removed, split on tabs into ``fields``."""
