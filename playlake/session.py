@@ -65,3 +65,21 @@ def shared_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared root for one run."""
     return f"{shared_root(spark)}/playlake-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings for a run reading ``input_bytes`` on ``cores``.
+
+    The initial shuffle width targets about ``partition_bytes`` of input per
+    partition (and at least three waves of tasks); adaptive execution then
+    coalesces small partitions and splits skewed ones, so the width only has
+    to be generous, not exact.  Scan splits stay at 256 MB.
+    """
+    width = max(3 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(width),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+    }
