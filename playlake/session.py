@@ -67,19 +67,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/playlake-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cluster_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+def cluster_conf(input_bytes: int, cores: int, input_per_partition: int = 1 << 30,
+                 split_bytes: int = 256 << 20) -> dict[str, str]:
     """Shuffle and scan settings for a run reading ``input_bytes`` on ``cores``.
 
-    The initial shuffle width targets about ``partition_bytes`` of input per
-    partition (and at least three waves of tasks); adaptive execution then
-    coalesces small partitions and splits skewed ones, so the width only has
-    to be generous, not exact.  Scan splits stay at 256 MB.
+    The initial shuffle width gives about ``input_per_partition`` of input
+    per reduce partition (filters and partial aggregation shrink what is
+    actually shuffled), at least three waves of tasks and at most ten, since
+    map tasks times reduce partitions is the number of shuffle blocks.
+    Adaptive execution then coalesces small partitions and splits skewed
+    ones, so the width only has to be roughly right.
     """
-    width = max(3 * cores, -(-input_bytes // partition_bytes))
+    width = min(max(3 * cores, -(-input_bytes // input_per_partition)), 10 * cores)
     return {
         "spark.sql.shuffle.partitions": str(width),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
-        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(split_bytes),
     }
