@@ -156,8 +156,7 @@ def subscription_engagement(spark: SparkSession, root: str) -> DataFrame:
                         F.when(F.col("active") > 0, F.col("plays") / F.col("active"))))
 
 
-def _engagement_sql() -> str:
-    return f"""
+SUBSCRIPTION_ENGAGEMENT_SQL = f"""
 WITH snap AS (SELECT * FROM listeners WHERE snapshot_day = (SELECT max(snapshot_day) FROM listeners)),
 p AS (SELECT {canonical_subscription()} AS t, count(DISTINCT listener_id) AS listeners FROM snap GROUP BY 1),
 d AS (SELECT {canonical_subscription()} AS t, count(DISTINCT listener_id) AS active, count(*) AS plays
@@ -168,9 +167,6 @@ FROM p LEFT JOIN d ON p.t IS NOT DISTINCT FROM d.t
 """
 
 
-SUBSCRIPTION_ENGAGEMENT_SQL = _engagement_sql()
-
-
 def refresh_dimension(snapshot: DataFrame, store: str, day, applied: set | None = None) -> bool:
     """Apply one full snapshot to the current-listener store, at most once
     per snapshot day.

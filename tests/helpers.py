@@ -1,7 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import Row
-
 SPIN_SCHEMA = ("batch_day date, artist_id bigint, artist_name string, track_id bigint, "
                "track_title string, date_time timestamp, elapsed_seconds int, "
                "play_source string, listener_id bigint")
@@ -40,5 +38,3 @@ def as_set(df):
 def rows(df):
     return [tuple(r) for r in df.collect()]
 
-
-__all__ = ["Row", "D", "ts", "spin", "listener", "spins_df", "listeners_df", "as_set", "rows"]

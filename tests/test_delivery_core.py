@@ -1,7 +1,6 @@
 """Core delivery semantics: filter, join, de-duplication, gate, report order."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from playlake.operators import core
 from playlake.operators.quality import FailedValidationError, check_join, require_min_rows
