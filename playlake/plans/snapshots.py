@@ -240,22 +240,31 @@ def upsert_listeners(spark: SparkSession, root: str, store: str | None = None) -
     """Merge snapshots in day order into a stored current-listener table.
 
     Each merge writes a new version folder (``v<n>``) of the table, read back
-    for the next merge; writing the version cuts the lineage, so the plan
-    stays one merge deep however many snapshots are applied.  The table is
-    written clustered by listener id.
+    for the next merge, and then logs ``(snapshot_day, version)`` in
+    ``applied``.  A rerun on the same store starts from the last logged
+    version and merges only newer snapshot days, so applying a snapshot
+    again changes nothing and a run stopped mid-merge resumes cleanly.
+    Writing each version cuts the lineage, so the plan stays one merge deep.
     """
     listeners = tables.listeners(spark, root)
     store = store or work_dir(spark, "listeners-upsert")
-    days = [r["snapshot_day"] for r in
-            listeners.select("snapshot_day").distinct().orderBy("snapshot_day").collect()]
+    log_path = f"{store}/applied"
+    done = _applied_days(spark, log_path)
+    last_day, version = max(done, key=lambda x: x[1]) if done else (None, 0)
     schema = "listener_id bigint, age string, gender string, subscription_type string, " \
              "country string, zipcode int, last_seen date"
-    current = spark.createDataFrame([], schema)
-    for n, day in enumerate(days, start=1):
+    current = spark.read.parquet(f"{store}/v{version}") if version else spark.createDataFrame([], schema)
+    days = [r["snapshot_day"] for r in
+            listeners.select("snapshot_day").distinct().orderBy("snapshot_day").collect()]
+    for day in days:
+        if last_day is not None and day <= last_day:
+            continue
         snap = listeners.where(F.col("snapshot_day") == F.lit(day))
-        merged = ops.merge_snapshot(current, snap).repartition("listener_id")
-        path = f"{store}/v{n}"
-        write_parquet(merged, path, mode="overwrite")
+        version += 1
+        path = f"{store}/v{version}"
+        write_parquet(ops.merge_snapshot(current, snap).repartition("listener_id"), path, mode="overwrite")
+        write_parquet(spark.createDataFrame([(day, version)], "snapshot_day date, seq long"),
+                      log_path, mode="append")
         current = spark.read.parquet(path)
     return current
 

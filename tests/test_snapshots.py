@@ -69,3 +69,18 @@ def test_snapshot_in_force_and_merge(spark):
     assert latest == {(1, 10001, S3), (2, 2, S2), (3, 10001, S3), (4, 10001, S2), (4, 9, S2), (5, 10001, S2)}
     assert current.count() == 6
     assert valid_plays(spins).count() == dedupe_rows(spins).count()
+
+
+def test_upsert_store_resumes_and_is_idempotent(spark, scratch):
+    from playlake.plans import snapshots as jobs
+    root = f"{scratch}/in"
+    _lis(spark).where("snapshot_day < '2019-02-09'").write.parquet(f"{root}/listeners.parquet")
+    first = jobs.upsert_listeners(spark, root, store=f"{scratch}/store")
+    assert first.count() == 6
+    again = jobs.upsert_listeners(spark, root, store=f"{scratch}/store")
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, first.collect()), key=repr)
+    _lis(spark).where("snapshot_day = '2019-02-09'").write.mode("append").parquet(f"{root}/listeners.parquet")
+    later = jobs.upsert_listeners(spark, root, store=f"{scratch}/store")
+    assert {(r["listener_id"], r["last_seen"]) for r in later.collect()} == {
+        (1, S3), (2, S2), (3, S3), (4, S2), (5, S2)}
+    assert spark.read.parquet(f"{scratch}/store/applied").count() == 3
