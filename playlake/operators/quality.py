@@ -88,24 +88,33 @@ def min_rows_gate(spins: DataFrame, dataset: DataFrame, minimum: int = 100) -> D
 
 
 def spins_quality_by_day(spins: DataFrame, listeners: DataFrame) -> DataFrame:
-    known = _known_ids(listeners, "known")
-    flagged = spins.join(known, "listener_id", "left")
+    """Per batch day, counts of each kind of dirty row.
+
+    Identical rows are grouped once with their number of copies (a partial
+    aggregate), so one scan gives both the counts over all rows and the
+    number of distinct rows; the listener lookup then runs on the grouped
+    rows only.
+    """
+    grouped = spins.groupBy(*SPIN_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    flagged = grouped.join(_known_ids(listeners, "known"), "listener_id", "left")
     secs = F.col("elapsed_seconds")
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("copies"))), F.lit(0)).cast("long")
+
     counts = flagged.groupBy("batch_day").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(secs.isNull()).alias("null_duration"),
-        F.count_if(secs.between(0, 30)).alias("short"),
-        F.count_if(secs < 0).alias("negative"),
-        F.count_if(secs > 3600).alias("over_hour"),
-        F.count_if(F.col("play_source").isNull()).alias("null_source"),
-        F.count_if(~is_exact_source("play_source")).alias("unknown_source"),
-        F.count_if(F.col("listener_id").isNull()).alias("null_listener"),
-        F.count_if(F.col("listener_id").isNotNull() & F.col("known").isNull()).alias("orphan_listener"),
-        F.count_if(utc_date("date_time") != F.col("batch_day")).alias("late"))
-    distinct = (dedupe_rows(spins.select(*SPIN_COLUMNS)).groupBy("batch_day")
-                .agg(F.count(F.lit(1)).alias("distinct_rows")))
-    return (counts.join(distinct, "batch_day")
-            .withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
+        F.sum("copies").cast("long").alias("rows"),
+        rows_where(secs.isNull()).alias("null_duration"),
+        rows_where(secs.between(0, 30)).alias("short"),
+        rows_where(secs < 0).alias("negative"),
+        rows_where(secs > 3600).alias("over_hour"),
+        rows_where(F.col("play_source").isNull()).alias("null_source"),
+        rows_where(~is_exact_source("play_source")).alias("unknown_source"),
+        rows_where(F.col("listener_id").isNull()).alias("null_listener"),
+        rows_where(F.col("listener_id").isNotNull() & F.col("known").isNull()).alias("orphan_listener"),
+        rows_where(utc_date("date_time") != F.col("batch_day")).alias("late"),
+        F.count(F.lit(1)).alias("distinct_rows"))
+    return (counts.withColumn("repeated", F.col("rows") - F.col("distinct_rows"))
             .drop("distinct_rows"))
 
 
