@@ -205,3 +205,34 @@ def listening_sessions(spins: DataFrame, gap_seconds: int = 1800) -> DataFrame:
                  F.coalesce(F.sum(F.when(F.col("elapsed_seconds") >= 0, F.col("elapsed_seconds"))),
                             F.lit(0)).cast("long").alias("seconds"))
             .select("listener_id", "session_start", "session_end", "plays", "tracks", "seconds"))
+
+
+def listener_retention(spins: DataFrame) -> DataFrame:
+    """Per batch day: listeners with a valid play, how many of them play again
+    on the next batch day present (missing batches are skipped), and that
+    share.  The day-to-next-day map holds one row per batch day."""
+    daily = (valid_plays(spins).where(F.col("listener_id").isNotNull())
+             .select("batch_day", "listener_id").distinct())
+    days = daily.select("batch_day").distinct()
+    nxt = days.withColumn("next_day", F.lead("batch_day").over(Window.orderBy("batch_day")))
+    again = daily.select("listener_id", F.col("batch_day").alias("next_day"), F.lit(True).alias("back"))
+    joined = daily.join(nxt, "batch_day").join(again, ["listener_id", "next_day"], "left")
+    return (joined.groupBy("batch_day", "next_day")
+            .agg(F.count(F.lit(1)).alias("active"), F.count_if(F.col("back")).alias("retained"))
+            .select("batch_day", "next_day", "active",
+                    F.when(F.col("next_day").isNotNull(), F.col("retained")).alias("retained"),
+                    F.when(F.col("next_day").isNotNull(), F.col("retained") / F.col("active"))
+                    .alias("retention")))
+
+
+def session_stats_by_day(sessions: DataFrame) -> DataFrame:
+    """Per UTC date of session start: sessions, listeners, plays, plays per
+    session and the longest session in seconds."""
+    return (sessions.withColumn("day", utc_date("session_start"))
+            .groupBy("day")
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.count_distinct("listener_id").alias("listeners"),
+                 F.sum("plays").cast("long").alias("plays"),
+                 F.max(F.unix_seconds("session_end") - F.unix_seconds("session_start"))
+                 .cast("long").alias("longest_seconds"))
+            .withColumn("plays_per_session", F.col("plays") / F.col("sessions")))

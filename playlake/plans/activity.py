@@ -174,6 +174,9 @@ def listening_sessions(spark: SparkSession, root: str) -> DataFrame:
     return ops.listening_sessions(tables.spins(spark, root))
 
 
+
+
+
 LISTENING_SESSIONS_SQL = """
 WITH p AS (SELECT DISTINCT * FROM spins WHERE listener_id IS NOT NULL),
 t AS (SELECT DISTINCT listener_id, date_time FROM p),
@@ -190,3 +193,36 @@ SELECT p.listener_id, min(p.date_time) AS session_start, max(p.date_time) AS ses
 FROM p JOIN g ON p.listener_id = g.listener_id AND p.date_time = g.date_time
 GROUP BY p.listener_id, g.sid
 """
+
+
+def listener_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Listeners active on a batch day who are active again on the next one."""
+    return ops.listener_retention(tables.spins(spark, root))
+
+
+LISTENER_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT batch_day, listener_id FROM ({VALID_PLAYS}) v WHERE listener_id IS NOT NULL),
+n AS (SELECT batch_day, lead(batch_day) OVER (ORDER BY batch_day) AS next_day
+      FROM (SELECT DISTINCT batch_day FROM d) x)
+SELECT d.batch_day, n.next_day, count(*) AS active,
+       CASE WHEN n.next_day IS NOT NULL THEN count(a.listener_id) END AS retained,
+       CASE WHEN n.next_day IS NOT NULL THEN count(a.listener_id) / count(*) END AS retention
+FROM d JOIN n ON d.batch_day = n.batch_day
+LEFT JOIN d a ON a.listener_id = d.listener_id AND a.batch_day = n.next_day
+GROUP BY d.batch_day, n.next_day
+"""
+
+
+def session_stats_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of session start: sessions, listeners, plays and the longest session."""
+    return ops.session_stats_by_day(ops.listening_sessions(tables.spins(spark, root)))
+
+
+SESSION_STATS_BY_DAY_SQL = f"""
+WITH s AS ({LISTENING_SESSIONS_SQL})
+SELECT {utc_date('session_start')} AS day, count(*) AS sessions, count(DISTINCT listener_id) AS listeners,
+       CAST(sum(plays) AS BIGINT) AS plays,
+       CAST(max(epoch(session_end) - epoch(session_start)) AS BIGINT) AS longest_seconds,
+       sum(plays) / count(*) AS plays_per_session
+FROM s GROUP BY 1
+"""
