@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playlake.functions.labels import (PLAY_SOURCES, SUBSCRIPTION_TYPES, canonical,
                                        is_exact_source)
 from playlake.functions.times import utc_date
-from playlake.operators.core import dedupe_rows, latest_snapshot
+from playlake.operators.core import latest_snapshot
 from playlake.sources.tables import LISTENER_ATTRIBUTES, SPIN_COLUMNS
 
 

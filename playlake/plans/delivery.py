@@ -20,7 +20,7 @@ from playlake.operators.core import enriched_dataset
 from playlake.operators.quality import FailedValidationError, delivered_days
 from playlake.plans.reports import (ENRICHED_DATASET_SQL, REPORT_KEYS,
                                    zip_subscription_report)
-from playlake.session import work_dir
+from playlake.session import path_exists, work_dir
 from playlake.sources import tables
 from playlake.sources.sinks import write_delivery_tsv, write_parquet
 
@@ -51,11 +51,8 @@ class DeliveryLog:
 
     def frame(self) -> DataFrame:
         parts = [self.history.select("day", "output", "n_rows", "written_at")] if self.history is not None else []
-        try:
+        if path_exists(self.spark, self.path):
             parts.append(self.spark.read.schema(LOG_SCHEMA).parquet(self.path))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
         if not parts:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         out = parts[0]
@@ -88,7 +85,8 @@ def stage_datasets(dataset: DataFrame, days: list[dt.date], path: str) -> DataFr
 
 
 def deliver_days(spark: SparkSession, spins: DataFrame, listeners: DataFrame, log: DeliveryLog,
-                 out_root: str, days: list, min_rows: int = 100, parallel_days: int = 8) -> list[dict]:
+                 out_root: str, days: list, min_rows: int = 100,
+                 parallel_days: int = 8) -> tuple[list[dict], DataFrame | None]:
     """Deliver each of ``days`` unless already delivered.
 
     The pending days' datasets are built in one distributed job and staged;
@@ -96,8 +94,9 @@ def deliver_days(spark: SparkSession, spins: DataFrame, listeners: DataFrame, lo
     single-file write occupies one task, so concurrent days keep the cluster
     busy), and each day is logged as soon as both of its files are written.
 
-    Returns one status dict per day: ``skipped``, ``missing`` (no spins),
-    ``failed`` (below ``min_rows``; nothing written) or ``delivered``.
+    Returns one status dict per day -- ``skipped``, ``missing`` (no spins),
+    ``failed`` (below ``min_rows``; nothing written) or ``delivered`` -- and
+    the staged datasets of the pending days.
     """
     days = [_as_date(d) for d in days]
     done = log.delivered()
@@ -134,7 +133,7 @@ def deliver_days(spark: SparkSession, spins: DataFrame, listeners: DataFrame, lo
                 log.record(d, {DATASET_OUTPUT: counts[d], REPORT_OUTPUT: n_report})
                 results[d] = {"day": d, "status": "delivered", "dataset_rows": counts[d],
                               "report_rows": n_report}
-    return [results[d] for d in days]
+    return [results[d] for d in days], staged
 
 
 def deliver_one(day_rows: DataFrame, out_root: str, day) -> int:
@@ -163,11 +162,14 @@ def daily_delivery(spark: SparkSession, root: str, day=DEFAULT_DAY, min_rows: in
     spins, listeners = tables.spins(spark, root), tables.listeners(spark, root)
     out_root = out_root or work_dir(spark, "delivery")
     log = DeliveryLog(spark, f"{out_root}/_delivery_log", tables.deliveries(spark, root))
-    status = deliver_days(spark, spins, listeners, log, out_root, [day], min_rows)[0]
+    results, staged = deliver_days(spark, spins, listeners, log, out_root, [day], min_rows)
+    status = results[0]
     if status["status"] in ("failed", "missing"):
         raise FailedValidationError(status["dataset_rows"] or 0, min_rows)
-    dataset = enriched_dataset(spins, listeners).where(F.col("batch_day") == F.lit(_as_date(day)))
-    return zip_subscription_report(dataset)
+    d = _as_date(day)
+    if staged is not None:
+        return zip_subscription_report(staged.where(F.col("batch_day") == F.lit(d)))
+    return zip_subscription_report(enriched_dataset(spins, listeners).where(F.col("batch_day") == F.lit(d)))
 
 
 def delivery_backfill(spark: SparkSession, root: str, start="2019-02-01", end="2019-02-14",
@@ -178,7 +180,7 @@ def delivery_backfill(spark: SparkSession, root: str, start="2019-02-01", end="2
     out_root = out_root or work_dir(spark, "backfill")
     log = DeliveryLog(spark, f"{out_root}/_delivery_log", tables.deliveries(spark, root))
     days = [r["day"] for r in calendar(spark, start, end).collect()]
-    results = deliver_days(spark, spins, listeners, log, out_root, days, min_rows)
+    results, _ = deliver_days(spark, spins, listeners, log, out_root, days, min_rows)
     return spark.createDataFrame(
         [(r["day"], r["status"], r["dataset_rows"], r["report_rows"]) for r in results],
         "day date, status string, dataset_rows bigint, report_rows bigint")
@@ -235,12 +237,9 @@ def ingest_days(spark: SparkSession, root: str, days=("2019-02-08", "2019-02-09"
     spins = tables.spins(spark, root)
     for day in days:
         ingest_day(spins, target, day)
-    try:
-        return read_landed(spark, target)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spins.limit(0)
-        raise
+    if not path_exists(spark, target):
+        return spins.limit(0)
+    return read_landed(spark, target)
 
 
 def scan_day_range(spark: SparkSession, root: str, start="2019-02-07", end="2019-02-11",

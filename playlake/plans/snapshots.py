@@ -12,7 +12,7 @@ from playlake.operators.core import (count_by, dedupe_rows, enriched_dataset,
                                      latest_snapshot, valid_plays)
 from playlake.plans.reports import ENRICHED_DATASET_SQL
 from playlake.plans.sqltext import canonical_subscription
-from playlake.session import work_dir
+from playlake.session import path_exists, work_dir
 from playlake.sources import tables
 from playlake.sources.sinks import write_parquet
 from playlake.sources.tables import LISTENER_ATTRIBUTES, LISTENER_COLUMNS
@@ -194,13 +194,9 @@ def refresh_dimension(snapshot: DataFrame, store: str, day, applied: set | None
 
 
 def _applied_days(spark: SparkSession, log_path: str) -> set:
-    try:
-        rows = spark.read.parquet(log_path).collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return set()
-        raise
-    return {(r["snapshot_day"], r["seq"]) for r in rows}
+    if not path_exists(spark, log_path):
+        return set()
+    return {(r["snapshot_day"], r["seq"]) for r in spark.read.parquet(log_path).collect()}
 
 
 def current_listeners(spark: SparkSession, store: str) -> DataFrame:

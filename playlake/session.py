@@ -86,3 +86,12 @@ def cluster_conf(input_bytes: int, cores: int, input_per_partition: int = 1 << 3
         "spark.sql.files.maxPartitionBytes": str(split_bytes),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(split_bytes),
     }
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that serves it
+    (local, HDFS or an object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
