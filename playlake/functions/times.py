@@ -27,7 +27,7 @@ def parse_event_time(raw: Column | str) -> Column:
     """
     raw = _col(raw)
     parts = [F.regexp_extract(raw, EVENT_TIME_PATTERN, i) for i in range(1, 7)]
-    y, mo, d, h, mi, s = [p.cast("int") for p in parts]
+    y, mo, d, h, mi, s = [p.try_cast("int") for p in parts]
     ok = raw.rlike(EVENT_TIME_PATTERN) & (h <= 23) & (mi <= 59) & (s <= 59)
     return F.when(ok, F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC")))
 

@@ -59,7 +59,7 @@ def parse_spin_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = F.size("fields") == len(SPIN_FIELDS)
     accepted = body.where(ok).select(
         "file", "line_no",
-        F.to_date(F.regexp_extract("file", SPIN_FILE, 1)).alias("batch_day"),
+        F.try_to_date(F.regexp_extract("file", SPIN_FILE, 1)).alias("batch_day"),
         *typed_fields(F.col("fields"), SPIN_FIELDS))
     rejected = body.where(~ok).select("file", "line_no", F.col("line").alias("text"))
     return accepted, rejected
