@@ -100,3 +100,16 @@ def test_no_python_udf_in_dataset_plan(spark, small):
     from playlake.plans import reports
     plan = reports.zip_subscription_counts(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_project_columns_orders_and_renames(spark):
+    df = spins_df(spark, [spin(listener=3, track=9)])
+    assert core.project_columns(df, ["track_id", "listener_id"]).columns == ["track_id", "listener_id"]
+    renamed = core.project_columns(df, {"listener_id": "fake_listener_id", "track_id": "fake_track_id"})
+    assert rows(renamed) == [(3, 9)] and renamed.columns == ["fake_listener_id", "fake_track_id"]
+
+
+def test_count_rows_as_a_table(spark):
+    from playlake.operators.quality import count_rows
+    assert rows(count_rows(spins_df(spark, [spin(), spin()]))) == [(2,)]
+    assert rows(count_rows(spins_df(spark, []))) == [(0,)]
