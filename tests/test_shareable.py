@@ -69,3 +69,19 @@ def test_shareable_tables_join(spark, small, scratch):
     joined = shareable.shareable_dataset(spark, small, out=f"{scratch}/share")
     sampled = ops.sample_rows(tables.track_log(spark, small)).count()
     assert joined.count() == sampled
+
+
+def test_draws_do_not_depend_on_partitioning(spark, small):
+    log = tables.track_log(spark, small).select("line_no", "artist_id", "track_id")
+
+    def facts(df):
+        return sorted(tuple(r) for r in ops.synth_facts(df).collect())
+
+    def fakes(df):
+        return sorted(tuple(r) for r in ops.pseudonymize(df, "artist_id", "fake").collect())
+
+    assert facts(log.repartition(1)) == facts(log.repartition(7))
+    assert fakes(log.repartition(1)) == fakes(log.repartition(7))
+    one = sorted(map(tuple, ops.synth_dimension(spark, 50).repartition(1).collect()))
+    seven = sorted(map(tuple, ops.synth_dimension(spark, 50).repartition(7).collect()))
+    assert one == seven
