@@ -5,6 +5,8 @@
     python -m playlake delivery_backfill --root /data/plays --start 2019-02-01 \\
         --end 2019-02-14 --out /shared/deliveries
     python -m playlake zip_subscription_counts --root /data/plays --save /shared/reports/zip
+    python -m playlake materialize_enriched_dataset --root /data/plays --out /shared/dataset
+    python -m playlake plays_by_age_gender --root /data/plays --dataset /shared/dataset
 
 A job's result is written as Parquet to ``--save``, or its first rows are
 printed.  Bad arguments stop the run before Spark starts.
@@ -44,6 +46,7 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--start", help="first day of a range, yyyy-MM-dd")
     parser.add_argument("--end", help="last day of a range, yyyy-MM-dd")
     parser.add_argument("--min-rows", type=int, help="minimum dataset rows for a delivery")
+    parser.add_argument("--dataset", help="stored enriched dataset for report jobs to read")
     parser.add_argument("--master", help="Spark master, when not set by spark-submit")
     args = parser.parse_args(argv)
     if args.min_rows is not None and args.min_rows < 0:
@@ -55,13 +58,14 @@ def job_kwargs(fn, args: argparse.Namespace) -> dict:
     """Pass the options the job accepts; the output folder goes to whichever
     of ``out``, ``out_root`` or ``store`` it takes."""
     params = inspect.signature(fn).parameters
-    given = {"day": args.day, "start": args.start, "end": args.end, "min_rows": args.min_rows}
+    given = {"day": args.day, "start": args.start, "end": args.end, "min_rows": args.min_rows,
+             "dataset_path": args.dataset}
     kwargs = {k: v for k, v in given.items() if v is not None and k in params}
     unused = [k for k, v in given.items() if v is not None and k not in params]
     if unused:
         raise SystemExit(f"{fn.__name__} takes no option {', '.join('--' + u.replace('_', '-') for u in unused)}")
     if args.out:
-        target = next((p for p in ("out", "out_root", "store") if p in params), None)
+        target = next((p for p in ("out", "out_root", "store", "path") if p in params), None)
         if target is None:
             raise SystemExit(f"{fn.__name__} writes no files; use --save for its result")
         kwargs[target] = args.out

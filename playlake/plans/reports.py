@@ -1,7 +1,8 @@
 """Report jobs over the enriched dataset.
 
 Each job takes ``(spark, root)``, reads the tables under ``root`` and returns a
-lazy DataFrame.  Grouped counts use Spark's partial (map-side) aggregation, so
+lazy DataFrame.  Given ``dataset_path`` (see ``materialize_enriched_dataset``)
+a report reads the stored enriched dataset instead of rebuilding it.  Grouped counts use Spark's partial (map-side) aggregation, so
 a hot zip code or listener is pre-summed in every task before the shuffle.
 """
 
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 
 from playlake.functions.labels import (PLAY_SOURCES, canonical_source,
                                        canonical_subscription)
-from playlake.operators.core import count_by, enriched_dataset, sort_report
+from playlake.operators.core import DATASET_COLUMNS, count_by, enriched_dataset, sort_report
 from playlake.operators.ranking import top_n_per_group
 from playlake.plans.sqltext import canonical_source as sql_canonical_source
 from playlake.plans.sqltext import canonical_subscription as sql_canonical_subscription
 from playlake.sources import tables
+from playlake.sources.sinks import write_parquet
 
 REPORT_KEYS = ("zipcode", "subscription_type")
 
@@ -49,13 +51,26 @@ ORDER BY batch_day, zipcode NULLS FIRST, subscription_type NULLS FIRST
 """
 
 
-def _dataset(spark: SparkSession, root: str) -> DataFrame:
+def _dataset(spark: SparkSession, root: str, dataset_path: str | None = None) -> DataFrame:
+    if dataset_path:
+        return (spark.read.parquet(dataset_path)
+                .withColumn("batch_day", F.col("batch_day").cast("date"))
+                .select(*DATASET_COLUMNS))
     return enriched_dataset(tables.spins(spark, root), tables.listeners(spark, root))
 
 
-def enriched_dataset_job(spark: SparkSession, root: str) -> DataFrame:
+def materialize_enriched_dataset(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Write the enriched dataset once, partitioned by batch day, and return
+    it read back.  Report jobs given ``dataset_path=path`` then read it
+    instead of repeating the join and de-duplication, and day filters prune
+    its folders."""
+    write_parquet(_dataset(spark, root), path, mode="overwrite", partition_by=("batch_day",))
+    return _dataset(spark, root, path)
+
+
+def enriched_dataset_job(spark: SparkSession, root: str, dataset_path: str | None = None) -> DataFrame:
     """Row-level deliverable for every batch day."""
-    return _dataset(spark, root)
+    return _dataset(spark, root, dataset_path)
 
 
 def zip_subscription_report(dataset: DataFrame) -> DataFrame:
@@ -63,20 +78,20 @@ def zip_subscription_report(dataset: DataFrame) -> DataFrame:
     return sort_report(count_by(dataset, REPORT_KEYS, "spins"), REPORT_KEYS)
 
 
-def zip_subscription_counts(spark: SparkSession, root: str) -> DataFrame:
+def zip_subscription_counts(spark: SparkSession, root: str, dataset_path: str | None = None) -> DataFrame:
     """Plays per zip code and subscription type over all batch days."""
-    return zip_subscription_report(_dataset(spark, root))
+    return zip_subscription_report(_dataset(spark, root, dataset_path))
 
 
-def daily_zip_subscription_counts(spark: SparkSession, root: str) -> DataFrame:
+def daily_zip_subscription_counts(spark: SparkSession, root: str, dataset_path: str | None = None) -> DataFrame:
     """The daily report for every batch day at once."""
     keys = ("batch_day",) + REPORT_KEYS
-    return sort_report(count_by(_dataset(spark, root), keys, "spins"), keys)
+    return sort_report(count_by(_dataset(spark, root, dataset_path), keys, "spins"), keys)
 
 
-def top_artists_per_zip(spark: SparkSession, root: str) -> DataFrame:
+def top_artists_per_zip(spark: SparkSession, root: str, dataset_path: str | None = None) -> DataFrame:
     """The three most played artists in each zip code of the enriched dataset."""
-    per_artist = (_dataset(spark, root).where(F.col("zipcode").isNotNull())
+    per_artist = (_dataset(spark, root, dataset_path).where(F.col("zipcode").isNotNull())
                   .groupBy("zipcode", "artist_id").agg(F.count(F.lit(1)).alias("plays")))
     ranked = top_n_per_group(per_artist, ["zipcode"],
                              [F.col("plays").desc(), F.col("artist_id").asc()], 3, "artist_id")
@@ -91,9 +106,9 @@ SELECT zipcode, CAST(rk AS INTEGER) AS rank, artist_id, plays FROM r WHERE rk <=
 """
 
 
-def daily_plays_by_subscription(spark: SparkSession, root: str) -> DataFrame:
+def daily_plays_by_subscription(spark: SparkSession, root: str, dataset_path: str | None = None) -> DataFrame:
     """Per batch day and canonical subscription type: plays, listeners, seconds."""
-    ds = _dataset(spark, root).withColumn("t", canonical_subscription("subscription_type"))
+    ds = _dataset(spark, root, dataset_path).withColumn("t", canonical_subscription("subscription_type"))
     return (ds.groupBy("batch_day", F.col("t").alias("subscription_type"))
             .agg(F.count(F.lit(1)).alias("plays"),
                  F.count_distinct("listener_id").alias("listeners"),
@@ -107,9 +122,9 @@ FROM ({ENRICHED_DATASET_SQL}) d GROUP BY ALL
 """
 
 
-def listening_time_by_zip(spark: SparkSession, root: str) -> DataFrame:
+def listening_time_by_zip(spark: SparkSession, root: str, dataset_path: str | None = None) -> DataFrame:
     """Per batch day and zip code: seconds, plays and listeners."""
-    return (_dataset(spark, root).groupBy("batch_day", "zipcode")
+    return (_dataset(spark, root, dataset_path).groupBy("batch_day", "zipcode")
             .agg(F.sum("elapsed_seconds").cast("long").alias("seconds"),
                  F.count(F.lit(1)).alias("plays"),
                  F.count_distinct("listener_id").alias("listeners")))
@@ -122,9 +137,9 @@ FROM ({ENRICHED_DATASET_SQL}) d GROUP BY ALL
 """
 
 
-def plays_by_age_gender(spark: SparkSession, root: str) -> DataFrame:
+def plays_by_age_gender(spark: SparkSession, root: str, dataset_path: str | None = None) -> DataFrame:
     """Plays, listeners and seconds per raw age bucket and gender."""
-    return (_dataset(spark, root).groupBy("age", "gender")
+    return (_dataset(spark, root, dataset_path).groupBy("age", "gender")
             .agg(F.count(F.lit(1)).alias("plays"),
                  F.count_distinct("listener_id").alias("listeners"),
                  F.sum("elapsed_seconds").cast("long").alias("seconds")))
@@ -141,11 +156,11 @@ def _source_column(label: str) -> str:
     return label.lower().replace(" ", "_")
 
 
-def source_mix_by_subscription(spark: SparkSession, root: str) -> DataFrame:
+def source_mix_by_subscription(spark: SparkSession, root: str, dataset_path: str | None = None) -> DataFrame:
     """Plays pivoted: one row per canonical subscription type, one column per
     canonical play source, plus ``other``.  The pivot values are listed up
     front, so Spark needs no extra pass to discover them."""
-    ds = (_dataset(spark, root)
+    ds = (_dataset(spark, root, dataset_path)
           .withColumn("t", canonical_subscription("subscription_type"))
           .withColumn("src", F.coalesce(canonical_source("play_source"), F.lit("other"))))
     values = list(PLAY_SOURCES) + ["other"]
@@ -163,10 +178,10 @@ FROM ({ENRICHED_DATASET_SQL}) d GROUP BY 1
 """
 
 
-def zip_subscription_rollup(spark: SparkSession, root: str) -> DataFrame:
+def zip_subscription_rollup(spark: SparkSession, root: str, dataset_path: str | None = None) -> DataFrame:
     """The zip and subscription report with zip subtotals and a grand total.
     ``level`` tells subtotal rows (1, 0) from groups whose value is null (2)."""
-    rolled = _dataset(spark, root).rollup("zipcode", "subscription_type").agg(
+    rolled = _dataset(spark, root, dataset_path).rollup("zipcode", "subscription_type").agg(
         F.count(F.lit(1)).alias("spins"), F.grouping_id().alias("gid"))
     return rolled.select((F.lit(2) - F.bit_count("gid")).cast("int").alias("level"),
                          "zipcode", "subscription_type", "spins")

@@ -35,3 +35,10 @@ def test_runs_a_job_and_saves_it(spark, small, scratch):
     assert main(["zip_subscription_counts", "--root", small, "--save", f"{scratch}/zip"]) == 0
     saved = spark.read.parquet(f"{scratch}/zip")
     assert saved.columns == ["zipcode", "subscription_type", "spins"] and saved.count() > 0
+
+
+def test_dataset_and_path_options():
+    args = parse_args(["plays_by_age_gender", "--root", "/x", "--dataset", "/d"])
+    assert job_kwargs(jobs()["plays_by_age_gender"], args) == {"dataset_path": "/d"}
+    args = parse_args(["materialize_enriched_dataset", "--root", "/x", "--out", "/d"])
+    assert job_kwargs(jobs()["materialize_enriched_dataset"], args) == {"path": "/d"}

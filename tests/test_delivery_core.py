@@ -113,3 +113,13 @@ def test_count_rows_as_a_table(spark):
     from playlake.operators.quality import count_rows
     assert rows(count_rows(spins_df(spark, [spin(), spin()]))) == [(2,)]
     assert rows(count_rows(spins_df(spark, []))) == [(0,)]
+
+
+def test_reports_from_a_materialized_dataset(spark, small, scratch):
+    from playlake.plans import reports
+    reports.materialize_enriched_dataset(spark, small, f"{scratch}/ds")
+    for job in (reports.zip_subscription_counts, reports.daily_zip_subscription_counts,
+                reports.zip_subscription_rollup, reports.plays_by_age_gender):
+        direct = sorted(map(tuple, job(spark, small).collect()), key=repr)
+        stored = sorted(map(tuple, job(spark, small, dataset_path=f"{scratch}/ds").collect()), key=repr)
+        assert direct == stored
