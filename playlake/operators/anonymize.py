@@ -119,8 +119,8 @@ def track_catalog(log: DataFrame) -> DataFrame:
                     "first_line", "last_line", "title_variants"))
 
 
-ISRC_PATTERN = r"^[A-Z]{2}[A-Z0-9]{3}[0-9]{7}$"
-UPC_PATTERN = r"^[0-9]{12}$"
+ISRC_PATTERN = r"^[A-Z]{2}[A-Z0-9]{3}[0-9]{7}\z"
+UPC_PATTERN = r"^[0-9]{12}\z"
 
 
 def code_quality_by_partner(log: DataFrame) -> DataFrame:

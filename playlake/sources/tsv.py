@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from playlake.functions.times import parse_event_time
 
-SPIN_FILE = r"spins-(\d{4}-\d{2}-\d{2})\.tsv$"
-LISTENER_FILE = r"listeners\.tsv$"
-WHOLE_NUMBER = r"^-?[0-9]+$"
+SPIN_FILE = r"spins-(\d{4}-\d{2}-\d{2})\.tsv\z"
+LISTENER_FILE = r"listeners\.tsv\z"
+WHOLE_NUMBER = r"^-?[0-9]+\z"
 
 # Field names and types of the two file kinds, in header order.
 SPIN_FIELDS = (("artist_id", "bigint"), ("artist_name", "string"), ("track_id", "bigint"),
@@ -27,7 +27,7 @@ LISTENER_FIELDS = (("listener_id", "bigint"), ("age", "string"), ("gender", "str
 def body_lines(lines: DataFrame, file_pattern: str) -> DataFrame:
     """Lines after the header of the matching files, one trailing carriage
     return removed, split on tabs into ``fields``."""
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", "\r\\z", "")
     return (lines.where(F.col("file").rlike(file_pattern) & (F.col("line_no") > 1))
             .withColumn("text", text)
             .withColumn("fields", F.split("text", "\t", -1)))

@@ -119,3 +119,15 @@ def test_single_file_sorted_without_coalescing(spark, scratch):
     assert len(parts) == 1
     with open(f"{scratch}/one/{parts[0]}") as fh:
         assert [int(x) for x in fh.read().split()] == list(range(1000))
+
+
+def test_line_terminators_are_not_ignored(spark):
+    df = spark.createDataFrame([("2019-02-08 6:5:7\r",), ("2019-02-08 6:5:7\n",)], "raw string")
+    assert [r[0] for r in df.select(parse_event_time("raw")).collect()] == [None, None]
+    # Made-up landed line ending in two carriage returns: only one is removed.
+    f = "landing/c000/spins-2019-02-08.tsv"
+    lines = spark.createDataFrame([(f, 2, "1\tA\t2\tT\t2019-02-08 6:5:7\t31\tStation\t7\r\r")],
+                                  "file string, line_no long, line string")
+    ok, _ = tsv.parse_spin_lines(lines)
+    assert ok.first()["listener_id"] is None
+    assert {r["issue"] for r in tsv.line_issues(lines).collect()} == {"bad_number"}

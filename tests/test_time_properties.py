@@ -1,0 +1,59 @@
+"""Property tests of the time functions against Python's own calendar."""
+
+import datetime as dt
+import re
+
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
+from playlake.functions.times import format_event_time, parse_event_time, utc_date, utc_hour
+
+UTC = dt.timezone.utc
+instants = st.datetimes(min_value=dt.datetime(1971, 1, 1), max_value=dt.datetime(2099, 12, 31)) \
+    .map(lambda d: d.replace(tzinfo=UTC))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(instants, min_size=1, max_size=200))
+def test_format_and_calendar_parts_match_python(spark, values):
+    df = spark.createDataFrame([(v,) for v in values], "t timestamp")
+    got = df.select("t", format_event_time("t"), utc_date("t"), utc_hour("t")).collect()
+    for t, text, day, hour in got:
+        t = t.astimezone(UTC) if t.tzinfo else t.replace(tzinfo=dt.datetime.now().astimezone().tzinfo).astimezone(UTC)
+        assert text == t.strftime("%Y-%m-%dT%H:%M:%S.") + f"{t.microsecond // 1000:03d}Z"
+        assert day == t.date() and hour == t.hour
+
+
+def _python_parse(raw):
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2}) (\d{1,2}):(\d{1,2}):(\d{1,2})", raw)
+    if not m:
+        return None
+    y, mo, d, h, mi, s = map(int, m.groups())
+    if h > 23 or mi > 59 or s > 59:
+        return None
+    try:
+        return dt.datetime(y, mo, d, h, mi, s, tzinfo=UTC)
+    except ValueError:
+        return None
+
+
+def _part(n, lo=0, hi=99):
+    return st.integers(lo, hi).flatmap(lambda v: st.sampled_from([str(v), f"{v:0{n}d}"]))
+
+
+times = st.tuples(st.integers(1970, 2099), st.integers(0, 13), st.integers(0, 32), _part(2, 0, 26),
+                  _part(2, 0, 61), _part(2, 0, 61), st.sampled_from(["", "", "", " x", "\r"])) \
+    .map(lambda p: f"{p[0]}-{p[1]:02d}-{p[2]:02d} {p[3]}:{p[4]}:{p[5]}{p[6]}")
+junk = st.text(alphabet="0123456789-: an/", max_size=20)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(times, junk), min_size=1, max_size=200))
+def test_parse_matches_strict_python_reading(spark, raws):
+    df = spark.createDataFrame([(r,) for r in raws], "raw string")
+    for raw, parsed in df.select("raw", parse_event_time("raw")).collect():
+        want = _python_parse(raw)
+        if want is None:
+            assert parsed is None, raw
+        else:
+            assert parsed is not None and parsed.astimezone(UTC) == want, raw
