@@ -1,4 +1,4 @@
-"""Property tests of the time functions against Python's own calendar."""
+"""Property tests of the time and label functions against plain Python."""
 
 import datetime as dt
 import re
@@ -6,6 +6,8 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from playlake.functions.labels import (PLAY_SOURCES, SUBSCRIPTION_TYPES, canonical_source,
+                                       canonical_subscription)
 from playlake.functions.times import format_event_time, parse_event_time, utc_date, utc_hour
 
 UTC = dt.timezone.utc
@@ -57,3 +59,28 @@ def test_parse_matches_strict_python_reading(spark, raws):
             assert parsed is None, raw
         else:
             assert parsed is not None and parsed.astimezone(UTC) == want, raw
+
+
+def _python_canonical(raw, labels):
+    if raw is None:
+        return None
+    norm = raw.strip(" \t\n\r\f\v").lower()
+    return next((label for label in labels if label.lower() == norm), None)
+
+
+spellings = st.one_of(
+    st.none(),
+    st.tuples(st.sampled_from(list(PLAY_SOURCES) + list(SUBSCRIPTION_TYPES) + ["Radio", ""]),
+              st.sampled_from(["", " ", "  ", "\t", "\n"]), st.sampled_from(["", " ", "\t", "\r"]),
+              st.sampled_from(["keep", "lower", "upper"]))
+    .map(lambda p: p[1] + (p[0].lower() if p[3] == "lower" else p[0].upper() if p[3] == "upper" else p[0]) + p[2]))
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(spellings, min_size=1, max_size=100))
+def test_canonical_labels_match_python(spark, raws):
+    df = spark.createDataFrame([(r,) for r in raws], "raw string")
+    got = df.select("raw", canonical_source("raw"), canonical_subscription("raw")).collect()
+    for raw, src, sub in got:
+        assert src == _python_canonical(raw, PLAY_SOURCES), raw
+        assert sub == _python_canonical(raw, SUBSCRIPTION_TYPES), raw
