@@ -84,3 +84,55 @@ def test_canonical_labels_match_python(spark, raws):
     for raw, src, sub in got:
         assert src == _python_canonical(raw, PLAY_SOURCES), raw
         assert sub == _python_canonical(raw, SUBSCRIPTION_TYPES), raw
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from([1, 1, 1, 2, 3]), st.integers(0, 60), st.integers(0, 5)),
+                min_size=1, max_size=300))
+def test_top_n_matches_brute_force(spark, rows):
+    from pyspark.sql import functions as F
+
+    from playlake.operators.ranking import top_n_per_group
+    best = {}
+    for g, item, n in rows:
+        best[(g, item)] = best.get((g, item), 0) + n
+    df = spark.createDataFrame([(g, i, n) for (g, i), n in best.items()], "g int, item int, n int")
+    got = sorted((r["g"], r["rank"], r["item"]) for r in
+                 top_n_per_group(df, ["g"], [F.col("n").desc(), F.col("item")], 3, "item", 4).collect())
+    want = []
+    for g in sorted({g for g, _ in best}):
+        ranked = sorted((-n, i) for (gg, i), n in best.items() if gg == g)[:3]
+        want += [(g, k + 1, i) for k, (_, i) in enumerate(ranked)]
+    assert got == sorted(want)
+
+
+def _python_sessions(points, gap):
+    out = []
+    for lid in sorted({p[0] for p in points}):
+        ts = sorted(t for l, t in points if l == lid)
+        start = prev = ts[0]
+        count = 0
+        for t in ts:
+            if (t - prev).total_seconds() > gap:
+                out.append((lid, start, prev, count))
+                start, count = t, 0
+            count += 1
+            prev = t
+        out.append((lid, start, prev, count))
+    return sorted(out)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from([1, 1, 1, 2]), st.integers(0, 6 * 3600)), min_size=1, max_size=200))
+def test_sessions_match_brute_force(spark, plays):
+    from playlake.operators.activity import listening_sessions
+    base = dt.datetime(2019, 2, 8, tzinfo=UTC)
+    rows = [(dt.date(2019, 2, 8), 1, "a", k, "t", base + dt.timedelta(seconds=s), 40, "Station", lid)
+            for k, (lid, s) in enumerate(plays)]
+    df = spark.createDataFrame(rows, "batch_day date, artist_id bigint, artist_name string, track_id bigint, "
+                                     "track_title string, date_time timestamp, elapsed_seconds int, "
+                                     "play_source string, listener_id bigint")
+    got = sorted((r["listener_id"], r["session_start"].astimezone(UTC), r["session_end"].astimezone(UTC),
+                  r["plays"]) for r in listening_sessions(df).collect())
+    want = _python_sessions([(lid, base + dt.timedelta(seconds=s)) for lid, s in plays], 1800)
+    assert got == want
