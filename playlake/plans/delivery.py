@@ -126,13 +126,22 @@ def deliver_days(spark: SparkSession, spins: DataFrame, listeners: DataFrame, lo
     def deliver(d):
         return d, deliver_one(staged.where(F.col("batch_day") == F.lit(d)), out_root, d)
 
+    failures = []
     if ready:
         with ThreadPoolExecutor(max_workers=max(1, min(parallel_days, len(ready)))) as pool:
-            for fut in as_completed([pool.submit(deliver, d) for d in ready]):
+            futures = {pool.submit(deliver, d): d for d in ready}
+            for fut in as_completed(futures):
+                if fut.exception() is not None:
+                    failures.append((futures[fut], fut.exception()))
+                    continue
                 d, n_report = fut.result()
                 log.record(d, {DATASET_OUTPUT: counts[d], REPORT_OUTPUT: n_report})
                 results[d] = {"day": d, "status": "delivered", "dataset_rows": counts[d],
                               "report_rows": n_report}
+    if failures:
+        # Days that finished are logged; a rerun redoes only the failed ones.
+        day, exc = min(failures, key=lambda f: f[0])
+        raise RuntimeError(f"delivery failed for {len(failures)} day(s), first {day}") from exc
     return [results[d] for d in days], staged
 
 

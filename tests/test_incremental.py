@@ -106,3 +106,32 @@ def test_retry_after_half_delivery_completes(spark, scratch):
     assert got == {dt.date(2019, 2, 7): ("missing", None, None), D: ("delivered", 5, 1)}
     again = delivery.delivery_backfill(spark, root, "2019-02-07", "2019-02-08", min_rows=1, out_root=out)
     assert {r["day"]: r["status"] for r in again.collect()}[D] == "skipped"
+
+
+def test_backfill_resumes_after_a_failed_day(spark, scratch, monkeypatch):
+    root = f"{scratch}/in"
+    rows = [spin(listener=1, t=ts(1, i % 60, 0, day=d), track=i, day=d)
+            for d in (D, D9, dt.date(2019, 2, 10)) for i in range(3)]
+    spins_df(spark, rows).write.parquet(f"{root}/spins.parquet")
+    listeners_df(spark, [listener(1)]).write.parquet(f"{root}/listeners.parquet")
+    spark.createDataFrame([], "day date, output string, n_rows long, written_at timestamp") \
+        .write.parquet(f"{root}/deliveries.parquet")
+    out = f"{scratch}/out"
+    real = delivery.deliver_one
+
+    def stop_on_ninth(day_rows, out_root, day):
+        if day == D9:
+            raise OSError("stopped")
+        return real(day_rows, out_root, day)
+
+    monkeypatch.setattr(delivery, "deliver_one", stop_on_ninth)
+    with pytest.raises(RuntimeError):
+        delivery.delivery_backfill(spark, root, "2019-02-08", "2019-02-10", min_rows=1, out_root=out)
+    logged = {(r["day"], r["output"]) for r in spark.read.parquet(f"{out}/_delivery_log").collect()}
+    assert {d for d, _ in logged} == {D, dt.date(2019, 2, 10)}
+    monkeypatch.setattr(delivery, "deliver_one", real)
+    res = delivery.delivery_backfill(spark, root, "2019-02-08", "2019-02-10", min_rows=1, out_root=out)
+    assert {r["day"]: r["status"] for r in res.collect()} == {
+        D: "skipped", D9: "delivered", dt.date(2019, 2, 10): "skipped"}
+    log = spark.read.parquet(f"{out}/_delivery_log").collect()
+    assert len(log) == 6 and len({(r["day"], r["output"]) for r in log}) == 6
