@@ -135,3 +135,33 @@ def test_backfill_resumes_after_a_failed_day(spark, scratch, monkeypatch):
         D: "skipped", D9: "delivered", dt.date(2019, 2, 10): "skipped"}
     log = spark.read.parquet(f"{out}/_delivery_log").collect()
     assert len(log) == 6 and len({(r["day"], r["output"]) for r in log}) == 6
+
+
+def test_quarantine_split_is_a_partition_of_the_input(spark, scratch):
+    from playlake.plans import quality as jobs
+    root = f"{scratch}/in"
+    rows = [spin(listener=None, secs=None), spin(listener=1, secs=None), spin(listener=1, secs=-1),
+            spin(listener=1, secs=0), spin(listener=1, secs=40), spin(listener=1, secs=40)]
+    spins_df(spark, rows).write.parquet(f"{root}/spins.parquet")
+    kept = jobs.quarantine_spins(spark, root, quarantine_path=f"{scratch}/q")
+    quarantined = spark.read.parquet(f"{scratch}/q")
+    reasons = sorted(r["reason"] for r in quarantined.collect())
+    assert reasons == ["negative_duration", "null_duration", "null_listener"]
+    cols = kept.columns
+    both = kept.unionByName(quarantined.select(*cols))
+    assert sorted(map(tuple, both.collect()), key=repr) == sorted(map(tuple, spins_df(spark, rows).collect()), key=repr)
+
+
+def test_converters_set_rejected_lines_apart(spark, scratch):
+    from playlake.plans import landing
+    root = f"{scratch}/in"
+    # Made-up landed lines: a header, one good line, one with a stray tab.
+    spark.createDataFrame([
+        ("landing/spins-2019-02-08.tsv", 1, "h1\th2\th3\th4\th5\th6\th7\th8"),
+        ("landing/spins-2019-02-08.tsv", 2, "1\tA\t2\tT\t2019-02-08 1:2:3\t40\tAlbum\t5"),
+        ("landing/spins-2019-02-08.tsv", 3, "1\tA\t2\tT\tx\t2019-02-08 1:2:3\t40\tAlbum\t5"),
+    ], "file string, line_no long, line string").write.parquet(f"{root}/tsv_lines.parquet")
+    stored = landing.tsv_to_parquet_spins(spark, root, out=f"{scratch}/out")
+    assert [r["line_no"] for r in stored.collect()] == [2]
+    rejected = spark.read.parquet(f"{scratch}/out/rejected").collect()
+    assert [(r["line_no"], r["text"].count("\t")) for r in rejected] == [(3, 8)]
