@@ -61,9 +61,10 @@ def heavy_tracks(spins: DataFrame, one_in: int = 1000, seconds: int = 30) -> Dat
 
     Counts are exact: partial aggregation already cuts the shuffle to one row
     per track per task, so a frequency sketch would save nothing.  The total
-    is a scalar subquery, computed once.
+    is a scalar subquery summing those per-track counts; Spark reuses the
+    per-track aggregation's shuffle for it instead of scanning plays again.
     """
     valid = spins.where(F.col("elapsed_seconds") > seconds)
     per_track = valid.groupBy("track_id").agg(F.count(F.lit(1)).alias("plays"))
-    total = valid.select(F.count(F.lit(1))).scalar()
+    total = per_track.select(F.sum("plays")).scalar()
     return per_track.where(F.col("plays") * F.lit(one_in) >= total).select("track_id", "plays")
