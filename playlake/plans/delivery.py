@@ -332,3 +332,39 @@ SCAN_DAY_RANGE_SQL = f"""
 SELECT {', '.join(tables.SPIN_COLUMNS)} FROM spins
 WHERE batch_day BETWEEN DATE '2019-02-07' AND DATE '2019-02-11'
 """
+
+
+REPORT_SCHEMA = "zipcode int, subscription_type string, spins bigint"
+
+
+def read_delivered(spark: SparkSession, out_root: str, start, end, output: str = REPORT_OUTPUT) -> DataFrame:
+    """Data lines of one delivered output over the days ``start..end`` of a
+    ``yyyy/MM/dd/<output>`` layout, with the day read from each file's path.
+
+    Only the folders of days in the range are listed; a day that was never
+    delivered is simply absent.  Returns ``(day, line)``, header lines left out.
+    """
+    first, last = _as_date(start), _as_date(end)
+    paths = [output_path(out_root, first + dt.timedelta(days=i), output)
+             for i in range((last - first).days + 1)]
+    paths = [p for p in paths if path_exists(spark, p)]
+    if not paths:
+        return spark.createDataFrame([], "day date, line string")
+    day_pattern = r"/(\d{4})/(\d{2})/(\d{2})/" + output + "/"
+    lines = spark.read.text(paths).select(F.col("value").alias("line"),
+                                          F.col("_metadata.file_path").alias("file"))
+    day = F.make_date(*[F.regexp_extract("file", day_pattern, i).cast("int") for i in (1, 2, 3)])
+    header = "\t".join(REPORT_KEYS + ("spins",) if output == REPORT_OUTPUT else DELIVERED_DATASET_COLUMNS)
+    return lines.where(F.col("line") != F.lit(header)).select(day.alias("day"), "line")
+
+
+def read_delivered_reports(spark: SparkSession, out_root: str, start, end) -> DataFrame:
+    """Delivered zip-code and subscription reports of ``start..end`` as typed
+    rows ``(day, zipcode, subscription_type, spins)``; an empty field reads
+    as null."""
+    fields = F.split("line", "\t", -1)
+    text = fields.getItem(1)
+    return read_delivered(spark, out_root, start, end, REPORT_OUTPUT).select(
+        "day", fields.getItem(0).try_cast("int").alias("zipcode"),
+        F.when(text != "", text).alias("subscription_type"),
+        fields.getItem(2).try_cast("bigint").alias("spins"))

@@ -165,3 +165,22 @@ def test_converters_set_rejected_lines_apart(spark, scratch):
     assert [r["line_no"] for r in stored.collect()] == [2]
     rejected = spark.read.parquet(f"{scratch}/out/rejected").collect()
     assert [(r["line_no"], r["text"].count("\t")) for r in rejected] == [(3, 8)]
+
+
+def test_read_delivered_reports_over_a_range(spark, scratch):
+    root = f"{scratch}/in"
+    rows = [spin(listener=1, t=ts(1, i, 0, day=d), track=i, day=d) for d in (D, dt.date(2019, 2, 10))
+            for i in range(2)] + [spin(listener=2, t=ts(2, day=D), day=D)]
+    spins_df(spark, rows).write.parquet(f"{root}/spins.parquet")
+    listeners_df(spark, [listener(1), listener(2, zipcode=None, sub=" Family")]) \
+        .write.parquet(f"{root}/listeners.parquet")
+    spark.createDataFrame([], "day date, output string, n_rows long, written_at timestamp") \
+        .write.parquet(f"{root}/deliveries.parquet")
+    out = f"{scratch}/out"
+    delivery.delivery_backfill(spark, root, "2019-02-08", "2019-02-10", min_rows=1, out_root=out)
+    got = sorted(map(tuple, delivery.read_delivered_reports(spark, out, "2019-02-07", "2019-02-11").collect()),
+                 key=repr)
+    assert got == sorted([(D, None, " Family", 1), (D, 10001, "Plus", 2), (dt.date(2019, 2, 10), 10001, "Plus", 2)],
+                         key=repr)
+    lines = delivery.read_delivered(spark, out, "2019-02-08", "2019-02-08", delivery.DATASET_OUTPUT)
+    assert lines.count() == 3 and all(r["line"].count("\t") == 12 for r in lines.collect())
