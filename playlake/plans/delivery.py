@@ -90,9 +90,10 @@ def deliver_days(spark: SparkSession, spins: DataFrame, listeners: DataFrame, lo
     """Deliver each of ``days`` unless already delivered.
 
     The pending days' datasets are built in one distributed job and staged;
-    then up to ``parallel_days`` days write their files concurrently (each
-    single-file write occupies one task, so concurrent days keep the cluster
-    busy), and each day is logged as soon as both of its files are written.
+    then up to ``parallel_days`` days write their files concurrently (a
+    single-file write that cannot be joined in place occupies one task, so
+    concurrent days keep the cluster busy), and each day is logged as soon as
+    both of its files are written.
 
     Returns one status dict per day -- ``skipped``, ``missing`` (no spins),
     ``failed`` (below ``min_rows``; nothing written) or ``delivered`` -- and

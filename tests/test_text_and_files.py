@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import gzip
 import os
+from contextlib import contextmanager
 
 from pyspark.sql import functions as F
 
@@ -108,6 +109,51 @@ def test_delivery_tsv_empty_frame_has_header_only(spark, scratch):
     assert len(files) == 1 and lines == ["zipcode\tsubscription_type\tspins"]
 
 
+def _gzip_members(path):
+    import zlib
+    data, members = open(path, "rb").read(), 0
+    while data:
+        d = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        d.decompress(data)
+        data, members = d.unused_data, members + 1
+    return members
+
+
+@contextmanager
+def _raw_local_files(spark):
+    """Serve file: paths with Hadoop's raw local file system, which joins
+    files in place, as HDFS does."""
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+    conf.set("fs.file.impl.disable.cache", "true")
+    try:
+        yield
+    finally:
+        conf.unset("fs.file.impl")
+        conf.unset("fs.file.impl.disable.cache")
+
+
+def test_unsorted_single_file_is_written_in_parallel_and_joined(spark, scratch):
+    df = spark.range(5000).repartition(6).select(F.col("id"), (F.col("id") % 7).alias("k"))
+    out = f"file://{scratch}/joined"
+    with _raw_local_files(spark):
+        writers = write_delivery_tsv(df, out)
+    files, lines = _gz_lines(f"{scratch}/joined")
+    assert writers > 1 and len(files) == 1
+    assert _gzip_members(files[0]) == writers
+    assert lines[0] == "id\tk"
+    assert sorted(lines[1:]) == sorted(f"{i}\t{i % 7}" for i in range(5000))
+    assert spark.read.text(out).count() == 5001
+
+
+def test_single_file_falls_back_to_one_writer_without_in_place_joins(spark, scratch):
+    df = spark.range(100).repartition(4)
+    assert write_delivery_tsv(df, f"{scratch}/one") == 1
+    files, lines = _gz_lines(f"{scratch}/one")
+    assert len(files) == 1 and _gzip_members(files[0]) == 1
+    assert lines[0] == "id" and sorted(int(x) for x in lines[1:]) == list(range(100))
+
+
 def test_single_file_sorted_without_coalescing(spark, scratch):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
