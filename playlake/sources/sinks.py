@@ -66,9 +66,13 @@ def _file_system(spark, path: str):
 
 
 def can_join_files(spark, path: str) -> bool:
-    """Whether the file system serving ``path`` joins files in place."""
-    fs, hpath = _file_system(spark, path)
-    return bool(fs.hasPathCapability(hpath, CONCAT_CAPABILITY))
+    """Whether the file system serving ``path`` joins files in place; a
+    file system that cannot answer is taken not to."""
+    try:
+        fs, hpath = _file_system(spark, path)
+        return bool(fs.hasPathCapability(hpath, CONCAT_CAPABILITY))
+    except Exception:
+        return False
 
 
 def join_part_files(spark, path: str) -> int | None:
