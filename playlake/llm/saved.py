@@ -1,0 +1,17 @@
+"""Cut lineage through the shared checkpoint folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from playlake.session import shared_root
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read from there.
+
+    Used where several later steps need the same rows, so that they are
+    computed once and survive the loss of an executor.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()
