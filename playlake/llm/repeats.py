@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 SEED_BYTES = 16
 BLOCK_BYTES = 8 << 20
 #: Text whose keys meet in one group, on average.
-GROUP_BYTES = 24 << 20
+GROUP_BYTES = 8 << 20
 MIXED = "_block bigint, _group bigint, _keys binary"
 SPREAD = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -100,6 +101,26 @@ def stretch_keys(data: np.ndarray, length: int) -> np.ndarray:
     return np.minimum(hashes[:len(hashes) - (seeds - size)], hashes[seeds - size:]) if seeds > size else hashes
 
 
+def pack(values: np.ndarray | bytes) -> bytes:
+    """Compressed bytes of an array, first bytes of all its numbers first."""
+    if isinstance(values, np.ndarray):
+        values = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return zstandard.compress(values, 1)
+
+
+def unpack(data: bytes, kind: str) -> np.ndarray:
+    plain = np.frombuffer(zstandard.decompress(data), dtype=np.uint8)
+    return np.ascontiguousarray(plain.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def grouped(keys: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """The group of each key and what tells keys of a group apart.
+
+    A group has as many keys however large the corpus, so 31 bits do; a rare
+    clash only makes a piece travel in vain."""
+    return keys % np.uint64(groups), ((keys // np.uint64(groups)).astype(np.uint32) & np.uint32(0xFFFFFFFE))
+
+
 def _rows(block: int, group: np.ndarray, columns: dict[str, np.ndarray], names: list[str]) -> pd.DataFrame:
     """One row per group with each column's values for it as bytes."""
     order = np.argsort(group, kind="stable")
@@ -107,10 +128,26 @@ def _rows(block: int, group: np.ndarray, columns: dict[str, np.ndarray], names:
     cuts = np.flatnonzero(np.append(True, group[1:] != group[:-1])) if len(group) else np.zeros(0, int)
     out = {"_block": np.full(len(cuts), block, dtype=np.int64), "_group": group[cuts].astype(np.int64)}
     for name, values in columns.items():
-        out[name] = [x.tobytes() for x in np.split(values[order], cuts[1:])] if len(cuts) else []
+        out[name] = [pack(x) for x in np.split(values[order], cuts[1:])] if len(cuts) else []
     return pd.DataFrame(out, columns=names)
 
 
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _first_keys(pieces: list[bytes], length: int) -> np.ndarray:
+    """The key of each piece, which all its stretches have."""
+    heads = np.frombuffer(b"".join(p[:length] for p in pieces), dtype=np.uint8)
+    out = []
+    for at in range(0, len(pieces), 1 << 13):
+        out.append(stretch_keys(heads[at * length:(at + (1 << 13)) * length], length)[::length])
+    return np.concatenate(out)
+
+
 def suffix_array(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Order and common prefixes of all suffixes of at least ``length`` bytes.
 
@@ -205,25 +242,27 @@ def find_repeats(blocks: DataFrame, groups: int, length: int) -> DataFrame:
         """Every key of the block once, the lowest bit telling if two documents here have it."""
         block = Block(part["doc_id"], part["_bytes"])
         starts, _, found = block.stretches(length)
-        found = found & ~np.uint64(1)
         order = np.lexsort((starts, found))
         found, owner = found[order], block.owners(starts[order])
         cuts = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, int)
         last = np.append(cuts[1:], len(found)) - 1 if len(found) else cuts
-        shared = owner[cuts] != owner[last]
-        found = found[cuts] | shared.astype(np.uint64)
-        return _rows(key[0], (found >> np.uint64(1)) % np.uint64(groups), {"_keys": found},
-                     ["_block", "_group", "_keys"])
+        group, rest = grouped(found[cuts], groups)
+        rest |= owner[cuts] != owner[last]
+        order = np.argsort(rest, kind="stable")
+        return _rows(key[0], group[order], {"_keys": rest[order]}, ["_block", "_group", "_keys"])
 
     def meet(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         """Per block, those of its keys that another document also has."""
-        held = [np.frombuffer(x, dtype=np.uint64) for x in part["_keys"]]
+        held = [unpack(x, "u4") for x in part["_keys"]]
         every = np.sort(np.concatenate(held))
-        plain = every >> np.uint64(1)
-        again = np.append(plain[1:] == plain[:-1], False) | ((every & np.uint64(1)) == 1)
+        plain = every >> np.uint32(1)
+        again = np.append(plain[1:] == plain[:-1], False) | ((every & np.uint32(1)) == 1)
         wanted = np.unique(plain[again])
-        kept = [x[np.isin(x >> np.uint64(1), wanted)] >> np.uint64(1) for x in held]
-        rows = [(b, key[0], x.tobytes()) for b, x in zip(part["_block"], kept) if len(x)]
+        rows = []
+        for block, keys in zip(part["_block"], held):
+            kept = keys[_among(keys >> np.uint32(1), wanted)]
+            if len(kept):
+                rows.append((block, key[0], pack(kept)))
         return pd.DataFrame(rows, columns=["_block", "_group", "_keys"])
 
     def pieces(key: tuple, part: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
@@ -231,15 +270,15 @@ def find_repeats(blocks: DataFrame, groups: int, length: int) -> DataFrame:
         of the smallest document travel; the others are removed for certain and
         ride along as ranges."""
         block = Block(part["doc_id"], part["_bytes"]) if len(part) else None
-        names = ["_block", "_group", "keys", "docs", "rows", "starts", "sizes", "text", "sure"]
+        names = ["_block", "_group", "docs", "rows", "starts", "sizes", "text", "sure"]
         if block is None or not len(wanted):
             return pd.DataFrame(columns=names).astype({"_block": "int64", "_group": "int64"})
         starts, counts, found = block.stretches(length)
-        shared = np.sort(np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in wanted["_keys"]]))
-        found = found >> np.uint64(1)
-        at = np.minimum(np.searchsorted(shared, found), len(shared) - 1)
-        chosen = shared[at] == found
-        starts, sizes, found = starts[chosen], counts[chosen] + length - 1, found[chosen]
+        shared = np.sort(np.concatenate([np.uint64(g) << np.uint64(31) | unpack(x, "u4") >> np.uint32(1)
+                                         for g, x in zip(wanted["_group"], wanted["_keys"])]))
+        group, rest = grouped(found, groups)
+        chosen = _among(group << np.uint64(31) | rest >> np.uint32(1), shared)
+        starts, sizes, group = starts[chosen], counts[chosen] + length - 1, group[chosen].astype(np.int64)
         owner = block.owners(starts)
         ids = block.ids[owner]
         texts = [block.bytes[a:b] for a, b in zip(starts.tolist(), (starts + sizes).tolist())]
@@ -248,28 +287,29 @@ def find_repeats(blocks: DataFrame, groups: int, length: int) -> DataFrame:
         own = np.fromiter((first.setdefault(t, o) == o for t, o in zip(texts, ids.tolist())), bool, len(texts))
         sure = np.stack([owner, starts - block.starts[owner], sizes], axis=1)[~own]
         kept = np.flatnonzero(own)
-        group = (found[kept] % np.uint64(groups)).astype(np.int64)
-        kept = kept[np.argsort(group, kind="stable")]
-        group = np.sort(group, kind="stable")
-        columns = {"keys": found[kept], "docs": ids[kept], "rows": owner[kept],
-                   "starts": starts[kept] - block.starts[owner[kept]], "sizes": sizes[kept]}
+        kept = kept[np.argsort(group[kept], kind="stable")]
+        group = group[kept]
+        columns = {"docs": ids[kept], "rows": owner[kept].astype("u4"),
+                   "starts": (starts[kept] - block.starts[owner[kept]]).astype("u4"), "sizes": sizes[kept].astype("u4")}
         out = _rows(key[0], group, columns, names[:-2])
         cuts = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group)) if len(group) else [0]
-        out["text"] = [b"".join(texts[i] for i in kept[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+        out["text"] = [pack(b"".join(texts[i] for i in kept[a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
         out["sure"] = b""
         if len(sure):
-            out.loc[len(out)] = [key[0], key[0] % groups, *[b""] * 6, sure.astype(np.int64).tobytes()]
+            out.loc[len(out)] = [key[0], key[0] % groups, *[b""] * 5, pack(sure.astype(np.int64).ravel())]
         return out
 
     def compare(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         """Ranges to remove from the pieces of one group of keys, by block."""
-        column = lambda name, kind: np.frombuffer(b"".join(part[name]), dtype=kind)
-        found, docs = column("keys", "u8"), column("docs", "i8")
-        rows, starts, sizes = (column(name, "i8") for name in ("rows", "starts", "sizes"))
-        source = np.repeat(part["_block"].to_numpy("int64"), [len(x) // 8 for x in part["docs"]])
-        text, ends = b"".join(part["text"]), np.cumsum(sizes)
-        ranges = [(np.full(len(x) // 24, b), np.frombuffer(x, dtype="i8").reshape(-1, 3))
-                  for b, x in zip(part["_block"], part["sure"]) if x]
+        sure = part[part["sure"] != b""]
+        ranges = [(np.full(len(x) // 3, b), x.reshape(-1, 3)) for b, x in
+                  zip(sure["_block"], (unpack(x, "i8") for x in sure["sure"]))]
+        part = part[part["sure"] == b""]
+        empty = [np.zeros(0, np.int64)]
+        docs, rows, starts, sizes = (np.concatenate([unpack(x, k).astype(np.int64) for x in part[name]] or empty)
+                                     for name, k in (("docs", "i8"), ("rows", "u4"), ("starts", "u4"), ("sizes", "u4")))
+        source = np.repeat(part["_block"].to_numpy("int64"), [len(unpack(x, "u4")) for x in part["sizes"]])
+        text, ends = b"".join(map(zstandard.decompress, part["text"])), np.cumsum(sizes)
         if len(docs):
             number: dict[bytes, int] = {}
             which = np.fromiter((number.setdefault(text[b - s:b], len(number)) for b, s in
@@ -279,8 +319,7 @@ def find_repeats(blocks: DataFrame, groups: int, length: int) -> DataFrame:
             gone = docs > least[which]
             ranges.append((source[gone], np.stack([rows, starts, sizes], axis=1)[gone]))
             # Different pieces under one key can still share a stretch.
-            kinds = np.empty(len(number), dtype=np.uint64)
-            kinds[which] = found
+            kinds = _first_keys(list(number), length)
             _, inverse, n = np.unique(kinds, return_inverse=True, return_counts=True)
             mixed = np.flatnonzero(n[inverse] > 1)
             if len(mixed):
@@ -298,13 +337,13 @@ def find_repeats(blocks: DataFrame, groups: int, length: int) -> DataFrame:
                         [rows[at], starts[at] + np.repeat(offset, copies), np.repeat(reach, copies)], axis=1)))
         if not ranges:
             return pd.DataFrame({"_block": np.zeros(0, np.int64), "ranges": []})
-        out = _rows(0, np.concatenate([b for b, _ in ranges]), {"ranges": np.concatenate([x for _, x in ranges])},
+        out = _rows(0, np.concatenate([b for b, _ in ranges]), {"ranges": np.concatenate([x for _, x in ranges]).view("i8,i8,i8").ravel()},
                     ["_block", "_group", "ranges"])
         return pd.DataFrame({"_block": out["_group"], "ranges": out["ranges"]})
 
     met = blocks.groupBy("_block").applyInPandas(keys, MIXED).groupBy("_group").applyInPandas(meet, MIXED)
     told = blocks.groupBy("_block").cogroup(met.groupBy("_block")).applyInPandas(
-        pieces, "_block bigint, _group bigint, keys binary, docs binary, rows binary, starts binary, sizes binary, text binary, "
+        pieces, "_block bigint, _group bigint, docs binary, rows binary, starts binary, sizes binary, text binary, "
                 "sure binary")
     return told.groupBy("_group").applyInPandas(compare, "_block bigint, ranges binary")
 
@@ -321,7 +360,7 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     return cut.select(docs.columns)
 
 
-def _batches(items: np.ndarray, kinds: np.ndarray, sizes: np.ndarray, most: int = 4 << 20) -> Iterator[np.ndarray]:
+def _batches(items: np.ndarray, kinds: np.ndarray, sizes: np.ndarray, most: int = 1 << 20) -> Iterator[np.ndarray]:
     """Items in parts of about ``most`` bytes; those of one kind stay together."""
     last = np.flatnonzero(np.append(kinds[1:] != kinds[:-1], True)) + 1
     total, start = np.append(0, np.cumsum(sizes)), 0
@@ -362,7 +401,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
         block = Block(part["doc_id"], part["_bytes"])
         delta = np.zeros(len(block.data) + 1, dtype=np.int32)
         for x in ranges["ranges"]:
-            row, start, n = np.frombuffer(x, dtype="i8").reshape(-1, 3).T
+            found = unpack(x, "i8,i8,i8")
+            row, start, n = (found[f"f{i}"] for i in range(3))
             at = block.starts[row] + start
             np.add.at(delta, at, 1)
             np.add.at(delta, at + n, -1)
