@@ -85,12 +85,20 @@ class Block:
         return np.searchsorted(self.ends, positions, "right")
 
 
+def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from every position on.  Strings of twice
+    the length are hashed from two halves; the last two may overlap."""
+    hashes, size = SPREAD[data], 1
+    while size < length:
+        step = min(size, length - size)
+        hashes = hashes[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + hashes[step:]
+        size += step
+    return hashes
+
+
 def stretch_keys(data: np.ndarray, length: int) -> np.ndarray:
     """The smallest hash of the seeds in every stretch of ``length`` bytes."""
-    hashes, size = SPREAD[data], 1
-    while size < SEED_BYTES:
-        hashes = hashes[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + hashes[size:]
-        size *= 2
+    hashes = string_hashes(data, SEED_BYTES)
     hashes ^= hashes >> np.uint64(32)
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     hashes ^= hashes >> np.uint64(32)
@@ -149,46 +157,29 @@ def _first_keys(pieces: list[bytes], length: int) -> np.ndarray:
 
 
 def suffix_array(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Order and common prefixes of all suffixes of at least ``length`` bytes.
+    """Order and common prefixes of the suffixes that repeat.
 
     ``text`` holds several strings one after another and ``ends`` the end of
-    the string that each position is in, where its suffix ends.  Suffixes are
-    ranked by their first 8 bytes, then by twice as many each round; the ranks
-    of all rounds also give the common prefix of neighbours."""
-    n = len(text)
-    padded = np.append(text, np.zeros(8, np.uint8)).astype(np.uint64)
-    at, head = np.arange(n), np.zeros(n, dtype=np.uint64)
-    for i in range(8):
-        head = (head << np.uint64(8)) | np.where(at + i < ends, padded[i:n + i], np.uint64(255))
-    levels, size, longest = [], 8, int((ends - at).max())
-    order = np.argsort(head, kind="stable")
-    value = head[order]
-    rank = np.empty(n + 1, dtype=np.int64)
-    rank[order], rank[n] = np.cumsum(np.append(False, value[1:] != value[:-1])), n
-    while True:
-        levels.append((size, rank))
-        if size >= longest:
-            break
-        key = rank[:n] * (n + 1) + rank[np.where(at + size < ends, at + size, n)]
-        order = np.argsort(key, kind="stable")
-        value, rank = key[order], np.empty(n + 1, dtype=np.int64)
-        rank[order], rank[n] = np.cumsum(np.append(False, value[1:] != value[:-1])), n
-        size *= 2
-    order = order[ends[order] - order >= length]
-    a, b = order[:-1].copy(), order[1:].copy()
-    most = np.minimum(ends[a] - a, ends[b] - b)
-    common = np.zeros(len(a), dtype=np.int64)
-    for size, rank in reversed(levels):
-        inside = common < most
-        same = inside & (rank[np.where(inside, a, n)] == rank[np.where(inside, b, n)])
-        common += size * same
-        a += size * same
-        b += size * same
-    inside = common < most
-    differ = np.where(inside, head[np.where(inside, a, 0)] ^ head[np.where(inside, b, 0)], np.uint64(1 << 63))
-    for i in range(1, 8):
-        common += (differ >> np.uint64(64 - 8 * i)) == 0
-    return order, np.minimum(common, most)
+    the string that each position is in, where its suffix ends.  Only suffixes
+    whose first ``length`` bytes occur twice take part; no other can share as
+    much with a neighbour."""
+    left = ends - np.arange(len(text))
+    at = np.flatnonzero(left >= length)
+    if not len(at):
+        return at, at
+    heads = string_hashes(text, length)[at]
+    order = np.argsort(heads)
+    same = heads[order[1:]] == heads[order[:-1]]
+    at = at[np.sort(order[np.append(same, False) | np.append(False, same)])]
+    if not len(at):
+        return at, at
+    width = int(left[at].max())
+    rows = np.lib.stride_tricks.sliding_window_view(np.append(text, np.zeros(width, np.uint8)), width)[at]
+    rows *= np.arange(width) < left[at][:, None]
+    order = np.argsort(rows.view(f"S{width}").ravel(), kind="stable")
+    rows, at = rows[order], at[order]
+    differ = np.append(rows[1:] != rows[:-1], np.ones((len(at) - 1, 1), dtype=bool), axis=1)
+    return at, np.minimum(differ.argmax(axis=1), np.minimum(left[at[1:]], left[at[:-1]]))
 
 
 def maximal_repeats(common: list[int], before: list[int], docs: list[int],
@@ -202,8 +193,8 @@ def maximal_repeats(common: list[int], before: list[int], docs: list[int],
     smallest document; they are all occurrences of the string.
     """
     stack: list[list[int]] = []
-    for i, shared in enumerate([*common, 0]):
-        first, byte, doc = i, before[i], docs[i]
+    for i, (shared, byte, doc) in enumerate(zip([*common, 0], before, docs)):
+        first = i
         while stack and stack[-1][0] > shared:
             depth, first, b, d = stack.pop()
             byte, doc = byte if byte == b else -1, min(doc, d)
@@ -225,6 +216,8 @@ def _covered(pieces: list[bytes], docs: np.ndarray, length: int) -> tuple[np.nda
     piece = np.repeat(np.arange(len(pieces)), sizes)
     text = np.frombuffer(b"".join(pieces), dtype=np.uint8)
     order, common = suffix_array(text, ends[piece], length)
+    if not len(order):
+        return order, order, order
     starts = ends - sizes
     before = np.where(order == starts[piece[order]], -1, text[order - 1].astype(np.int64))
     owner = docs[piece[order]]
