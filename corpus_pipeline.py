@@ -18,7 +18,7 @@ from playlake.sources.tables import read_table
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that score at least 0.5 by the quality labels in ``root``."""
-    model = quality.train_quality(quality.labelled(docs, read_table(spark, root, "labels")))
+    model = quality.train_quality(docs, read_table(spark, root, "labels"))
     return docs.where(quality.quality_score(F.col("text"), model) >= 0.5)
 
 

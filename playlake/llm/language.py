@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.labelled import labelled_texts
+from playlake.llm.labelled import labelled_ids, labelled_texts
 
 #: Symbols of the automata: 0 for everything that is no letter, 63 to fill up
 #: rows, and letters between.
@@ -131,7 +131,7 @@ def train_languages(docs: DataFrame, characters: int = 40_000, per_language: int
     documents, an equal share of each document's start, so that no single one
     fills it."""
     by: dict[str, list[str]] = {}
-    for label, text in labelled_texts(docs, per_language):
+    for label, text in labelled_texts(docs, labelled_ids(docs), per_language):
         by.setdefault(label, []).append(text)
     return tuple((label, "\n".join(t[:max(1, characters // len(texts))] for t in texts))
                  for label, texts in sorted(by.items()))

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.labelled import labelled_texts
+from playlake.llm.labelled import labelled_ids, labelled_texts
 
 DICTIONARY_BYTES = 112 << 10
 #: A dictionary helps at the start of what is compressed, so texts are
@@ -75,15 +75,15 @@ def _dictionary(texts: list[str]) -> bytes:
         return b"\n".join(pieces)[-DICTIONARY_BYTES:] or b"\n" * 8
 
 
-def train_quality(docs: DataFrame, per_label: int = 2000) -> QualityModel:
-    """Learn from ``doc_id``, ``text``, ``label`` (1 good, 0 bad).
+def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", per_label: int = 2000) -> QualityModel:
+    """Learn from the texts in ``docs`` that ``labels`` marks 1 (good) or 0 (bad).
 
     At most ``per_label`` documents of each label are read: every other one
     fills the dictionaries, the rest calibrate.  Without examples of both
     labels every text scores alike: 1 if only good ones are known, 0 if only
     bad ones, 0.5 if none.
     """
-    examples = labelled_texts(docs, per_label)
+    examples = labelled_texts(docs, labelled_ids(docs, labels, label), per_label)
     by = {label: [t for k, t in examples if k == label] for label in ("1", "0")}
     if not by["1"] or not by["0"]:
         return QualityModel(b"\n" * 8, b"\n" * 8, 0.0, 500.0 * (bool(by["1"]) - bool(by["0"])))
@@ -119,8 +119,3 @@ def quality_score(text: Column, model: QualityModel) -> Column:
 
     return of(text)
 
-
-def labelled(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
-    """``doc_id``, ``text``, ``label`` of the documents that have one."""
-    marks = labels.select("doc_id", F.col(label).alias("label")).where("label is not null").dropDuplicates(["doc_id"])
-    return docs.select("doc_id", "text").join(marks, "doc_id")

@@ -49,8 +49,8 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """Quality of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
-    known = quality.labelled(docs.where(~is_held_out()), read_table(spark, root, "labels"))
-    score = quality.quality_score(F.col("text"), quality.train_quality(known))
+    model = quality.train_quality(docs.where(~is_held_out()), read_table(spark, root, "labels"))
+    score = quality.quality_score(F.col("text"), model)
     return docs.select("doc_id", is_held_out().alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
 
