@@ -72,11 +72,15 @@ def link_quotes(messages: DataFrame) -> DataFrame:
 
 def _roots(replies: DataFrame) -> DataFrame:
     """The first turn of every reply's chain.  Each round doubles the length
-    of the chains that are followed."""
-    chain = replies.select("conv_id", "turn", F.col("reply_to").alias("thread"))
+    of the chains that are followed and sets aside those that have ended."""
+    chain, ended = replies.select("conv_id", "turn", F.col("reply_to").alias("thread")), None
     while True:
-        above = chain.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"))
+        known = chain if ended is None else chain.unionAll(ended)
+        above = known.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"))
         longer = saved(chain.join(above, ["conv_id", "thread"], "left"))
-        chain = longer.select("conv_id", "turn", F.coalesce("higher", "thread").alias("thread"))
-        if longer.where("higher is not null").isEmpty():
-            return chain
+        done = longer.where("higher is null").select("conv_id", "turn", "thread")
+        ended = done if ended is None else ended.unionAll(done)
+        following = longer.where("higher is not null")
+        if following.isEmpty():
+            return ended
+        chain = following.select("conv_id", "turn", F.col("higher").alias("thread"))
