@@ -22,8 +22,11 @@ from playlake.llm.labelled import labelled_ids, labelled_texts
 DICTIONARY_BYTES = 112 << 10
 #: A dictionary helps at the start of what is compressed, so texts are
 #: compressed in blocks; every block counts.
-BLOCK = 4 << 10
+BLOCK = 1 << 10
 LEVEL = 3
+#: A short text says little: the share of good texts among the labelled ones
+#: counts as much as this many bytes of it.
+BASE_BYTES = 100
 
 
 @dataclass(frozen=True)
@@ -34,6 +37,7 @@ class QualityModel:
     bad: bytes
     slope: float
     offset: float
+    base: float
 
     def scorer(self) -> "Scorer":
         return Scorer(self)
@@ -54,7 +58,9 @@ class Scorer:
         return (bad - good) / len(data)
 
     def score(self, text: str | None) -> float:
-        z = self.model.slope * self.difference(text) + self.model.offset
+        known = len((text or "").encode("utf-8", "surrogatepass"))
+        seen = self.model.slope * self.difference(text) + self.model.offset
+        z = (known * seen + BASE_BYTES * self.model.base) / (known + BASE_BYTES)
         return 1 / (1 + math.exp(-max(-500.0, min(500.0, z))))
 
 
@@ -83,14 +89,17 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality", pe
     labels every text scores alike: 1 if only good ones are known, 0 if only
     bad ones, 0.5 if none.
     """
-    examples = labelled_texts(docs, labelled_ids(docs, labels, label), per_label)
+    ids = labelled_ids(docs, labels, label)
+    count = {r["label"]: r["count"] for r in ids.where("label in ('0', '1')").groupBy("label").count().collect()}
+    examples = labelled_texts(docs, ids, per_label)
     by = {label: [t for k, t in examples if k == label] for label in ("1", "0")}
     if not by["1"] or not by["0"]:
-        return QualityModel(b"\n" * 8, b"\n" * 8, 0.0, 500.0 * (bool(by["1"]) - bool(by["0"])))
+        sure = 500.0 * (bool(by["1"]) - bool(by["0"]))
+        return QualityModel(b"\n" * 8, b"\n" * 8, 0.0, sure, sure)
     good, bad = (_dictionary(by[label][::2]) for label in ("1", "0"))
-    unfitted = QualityModel(good, bad, 0.0, 0.0).scorer()
+    unfitted = QualityModel(good, bad, 0.0, 0.0, 0.0).scorer()
     x = [[unfitted.difference(t) for t in by[label][1::2] or by[label]] for label in ("1", "0")]
-    return QualityModel(good, bad, *_logistic(np.array(x[0]), np.array(x[1])))
+    return QualityModel(good, bad, *_logistic(np.array(x[0]), np.array(x[1])), math.log(count["1"] / count["0"]))
 
 
 def _logistic(good: np.ndarray, bad: np.ndarray, rounds: int = 50) -> tuple[float, float]:
