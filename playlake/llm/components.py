@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.saved import saved
+from playlake.session import saved
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlake.llm.saved import saved
+from playlake.session import saved
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 ROWS_PER_SLICE = 20_000

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlake.llm.saved import saved
+from playlake.session import saved
 
 MARKS = r"\A[ \t]*((?:>[ \t]?)+)"
 

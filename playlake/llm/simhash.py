@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.llm.components import connected_components
-from playlake.llm.saved import saved
+from playlake.session import saved
 
 SEED = 42
 

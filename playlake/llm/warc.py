@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm.saved import saved
+from playlake.session import saved
 
 ARCHIVE_BYTES = 64 << 20
 ENTRY = ("urlkey string, captured string, page_id bigint, payload_bytes bigint, payload_digest string, "
