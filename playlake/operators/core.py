@@ -74,6 +74,21 @@ def valid_plays(spins: DataFrame, seconds: int = 30) -> DataFrame:
     return dedupe_rows(filter_min_duration(spins.select(*SPIN_COLUMNS), seconds=seconds))
 
 
+def listener_plays(spins: DataFrame, seconds: int = 30) -> DataFrame:
+    """Valid plays per batch day and listener, null listeners included."""
+    return valid_plays(spins, seconds).groupBy("batch_day", "listener_id").agg(F.count(F.lit(1)).alias("plays"))
+
+
+def count_enriched(spins: DataFrame, listeners: DataFrame, keys: Sequence[str], name: str = "spins") -> DataFrame:
+    """Rows of the enriched dataset per ``keys`` (batch day or listener attributes).
+
+    Plays are counted per day and listener before the join, so it moves one
+    row for each instead of every play.
+    """
+    joined = enrich(listener_plays(spins), dedupe_rows(snapshot_rows(listeners)))
+    return joined.groupBy(*keys).agg(F.sum("plays").alias(name))
+
+
 def enriched_dataset(spins: DataFrame, listeners: DataFrame, seconds: int = 30,
                      snapshot: DataFrame | None = None) -> DataFrame:
     """The row-level deliverable: long plays joined to a listener snapshot,

@@ -79,9 +79,10 @@ def row_counts(frames: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def min_rows_gate(spins: DataFrame, dataset: DataFrame, minimum: int = 100) -> DataFrame:
+def min_rows_gate(spins: DataFrame, counts: DataFrame, minimum: int = 100) -> DataFrame:
+    """Each batch day's dataset rows, from ``counts`` (``batch_day``, ``n``), and
+    whether they reach ``minimum``."""
     days = spins.select("batch_day").distinct()
-    counts = dataset.groupBy("batch_day").agg(F.count(F.lit(1)).alias("n"))
     return (days.join(counts, "batch_day", "left")
             .select("batch_day", F.coalesce("n", F.lit(0)).cast("long").alias("n_rows"))
             .withColumn("passes", F.col("n_rows") >= F.lit(minimum)))

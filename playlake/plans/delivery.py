@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.operators.activity import calendar
-from playlake.operators.core import enriched_dataset
-from playlake.operators.quality import FailedValidationError, delivered_days
+from playlake.operators.core import enriched_dataset, sort_report
+from playlake.operators.quality import FailedValidationError, delivered_days, require_min_rows
 from playlake.plans.reports import (ENRICHED_DATASET_SQL, REPORT_KEYS,
                                    zip_subscription_report)
-from playlake.session import path_exists, work_dir
+from playlake.session import path_exists, remove_folder, work_dir
 from playlake.sources import tables
 from playlake.sources.sinks import write_delivery_tsv, write_parquet
 
@@ -72,24 +72,25 @@ class DeliveryLog:
 
 
 def stage_datasets(dataset: DataFrame, days: list[dt.date], path: str) -> DataFrame:
-    """Write the enriched dataset of ``days`` to a staging table partitioned
-    by batch day and return it read back.
+    """Write the enriched dataset of ``days`` to the new folder ``path``,
+    partitioned by batch day, and return it read back.
 
     The written table cuts the lineage: the gate count and both deliveries
     read it instead of re-running the join, and a lost executor costs no
     recomputation of finished days.
     """
     wanted = dataset.where(F.col("batch_day").isin(days))
-    write_parquet(wanted, path, mode="overwrite", partition_by=("batch_day",))
-    return dataset.sparkSession.read.parquet(path)
+    write_parquet(wanted, path, partition_by=("batch_day",))
+    return dataset.sparkSession.read.schema(wanted.schema).parquet(path)
 
 
 def deliver_days(spark: SparkSession, spins: DataFrame, listeners: DataFrame, log: DeliveryLog,
                  out_root: str, days: list, min_rows: int = 100,
-                 parallel_days: int = 8) -> tuple[list[dict], DataFrame | None]:
+                 parallel_days: int = 8) -> tuple[list[dict], dict[dt.date, DataFrame]]:
     """Deliver each of ``days`` unless already delivered.
 
-    The pending days' datasets are built in one distributed job and staged;
+    The pending days' datasets are built in one distributed job and staged in
+    a folder of this run outside ``out_root``, which goes when the run ends;
     then up to ``parallel_days`` days write their files concurrently (a
     single-file write that cannot be joined in place occupies one task, so
     concurrent days keep the cluster busy), and each day is logged as soon as
@@ -97,37 +98,50 @@ def deliver_days(spark: SparkSession, spins: DataFrame, listeners: DataFrame, lo
 
     Returns one status dict per day -- ``skipped``, ``missing`` (no spins),
     ``failed`` (below ``min_rows``; nothing written) or ``delivered`` -- and
-    the staged datasets of the pending days.
+    the reports of the delivered days.
     """
     days = [_as_date(d) for d in days]
     done = log.delivered()
     pending = [d for d in days if d not in done]
-    counts: dict[dt.date, int] = {}
-    staged = None
-    if pending:
-        staged = stage_datasets(enriched_dataset(spins, listeners), pending, f"{out_root}/_staging")
-        counts = {r["batch_day"]: r["n"] for r in
-                  staged.groupBy("batch_day").agg(F.count(F.lit(1)).alias("n")).collect()}
+    results = {d: {"day": d, "status": "skipped", "dataset_rows": None, "report_rows": None} for d in days}
+    if not pending:
+        return [results[d] for d in days], {}
+    staging = work_dir(spark, "staging")
+    try:
+        reports = _deliver_pending(spark, spins, listeners, log, out_root, pending, min_rows, parallel_days,
+                                   staging, results)
+    finally:
+        remove_folder(spark, staging)
+    return [results[d] for d in days], reports
+
+
+def _deliver_pending(spark: SparkSession, spins: DataFrame, listeners: DataFrame, log: DeliveryLog, out_root: str,
+                     pending: list[dt.date], min_rows: int, parallel_days: int, staging: str,
+                     results: dict[dt.date, dict]) -> dict[dt.date, DataFrame]:
+    """Stage, check and deliver ``pending``; sets their ``results``."""
+    staged = stage_datasets(enriched_dataset(spins, listeners), pending, staging)
+    counts = {r["batch_day"]: r["n"] for r in
+              staged.groupBy("batch_day").agg(F.count(F.lit(1)).alias("n")).collect()}
     # Only days without dataset rows need the (cheap) check for landed spins.
     empty = [d for d in pending if d not in counts]
     landed = set(counts) | ({r["batch_day"] for r in spins.where(F.col("batch_day").isin(empty))
                              .select("batch_day").distinct().collect()} if empty else set())
-    results: dict[dt.date, dict] = {}
     ready = []
-    for d in days:
-        if d in done:
-            results[d] = {"day": d, "status": "skipped", "dataset_rows": None, "report_rows": None}
-        elif d not in landed:
+    for d in pending:
+        if d not in landed:
             results[d] = {"day": d, "status": "missing", "dataset_rows": None, "report_rows": None}
-        elif counts.get(d, 0) < min_rows:
-            results[d] = {"day": d, "status": "failed", "dataset_rows": counts.get(d, 0), "report_rows": None}
-        else:
+            continue
+        try:
+            require_min_rows(counts.get(d, 0), min_rows)
             ready.append(d)
+        except FailedValidationError as short:
+            results[d] = {"day": d, "status": "failed", "dataset_rows": short.n_rows, "report_rows": None}
 
     def deliver(d):
-        return d, deliver_one(staged.where(F.col("batch_day") == F.lit(d)), out_root, d)
+        report = deliver_one(staged.where(F.col("batch_day") == F.lit(d)), out_root, d)
+        return d, report, report.count()
 
-    failures = []
+    failures, reports = [], {}
     if ready:
         with ThreadPoolExecutor(max_workers=max(1, min(parallel_days, len(ready)))) as pool:
             futures = {pool.submit(deliver, d): d for d in ready}
@@ -135,20 +149,20 @@ def deliver_days(spark: SparkSession, spins: DataFrame, listeners: DataFrame, lo
                 if fut.exception() is not None:
                     failures.append((futures[fut], fut.exception()))
                     continue
-                d, n_report = fut.result()
-                log.record(d, {DATASET_OUTPUT: counts[d], REPORT_OUTPUT: n_report})
-                results[d] = {"day": d, "status": "delivered", "dataset_rows": counts[d],
+                d, reports[futures[fut]], n_report = fut.result()
+                log.record(d, {DATASET_OUTPUT: counts.get(d, 0), REPORT_OUTPUT: n_report})
+                results[d] = {"day": d, "status": "delivered", "dataset_rows": counts.get(d, 0),
                               "report_rows": n_report}
     if failures:
         # Days that finished are logged; a rerun redoes only the failed ones.
         day, exc = min(failures, key=lambda f: f[0])
         raise RuntimeError(f"delivery failed for {len(failures)} day(s), first {day}") from exc
-    return [results[d] for d in days], staged
+    return reports
 
 
-def deliver_one(day_rows: DataFrame, out_root: str, day) -> int:
+def deliver_one(day_rows: DataFrame, out_root: str, day) -> DataFrame:
     """Write one day's two files (overwriting any partial earlier attempt)
-    and return the report's row count.
+    and return the report.
 
     The report is small (one row per zip code and subscription type); it is
     computed once and kept in the shared checkpoint folder, so writing and
@@ -158,7 +172,7 @@ def deliver_one(day_rows: DataFrame, out_root: str, day) -> int:
                        output_path(out_root, day, DATASET_OUTPUT))
     report = zip_subscription_report(day_rows).checkpoint(eager=True)
     write_delivery_tsv(report, output_path(out_root, day, REPORT_OUTPUT), order_by=REPORT_KEYS)
-    return report.count()
+    return report
 
 
 def daily_delivery(spark: SparkSession, root: str, day=DEFAULT_DAY, min_rows: int = 100,
@@ -172,14 +186,13 @@ def daily_delivery(spark: SparkSession, root: str, day=DEFAULT_DAY, min_rows: in
     spins, listeners = tables.spins(spark, root), tables.listeners(spark, root)
     out_root = out_root or work_dir(spark, "delivery")
     log = DeliveryLog(spark, f"{out_root}/_delivery_log", tables.deliveries(spark, root))
-    results, staged = deliver_days(spark, spins, listeners, log, out_root, [day], min_rows)
-    status = results[0]
+    results, reports = deliver_days(spark, spins, listeners, log, out_root, [day], min_rows)
+    status, d = results[0], _as_date(day)
     if status["status"] in ("failed", "missing"):
         raise FailedValidationError(status["dataset_rows"] or 0, min_rows)
-    d = _as_date(day)
-    if staged is not None:
-        return zip_subscription_report(staged.where(F.col("batch_day") == F.lit(d)))
-    return zip_subscription_report(enriched_dataset(spins, listeners).where(F.col("batch_day") == F.lit(d)))
+    if d in reports:
+        return sort_report(reports[d], REPORT_KEYS)
+    return zip_subscription_report(enriched_dataset(spins.where(F.col("batch_day") == F.lit(d)), listeners))
 
 
 def delivery_backfill(spark: SparkSession, root: str, start="2019-02-01", end="2019-02-14",
@@ -228,15 +241,14 @@ def report_tsv_lines(spark: SparkSession, root: str, day=DEFAULT_DAY,
 
 def ingest_day(df: DataFrame, target: str, day) -> None:
     """Land the rows of one batch day in that day's partition of ``target``,
-    replacing what the partition held; other partitions stay."""
-    rows = df.where(F.col("batch_day") == F.lit(_as_date(day)))
-    write_parquet(rows, target, mode="overwrite", partition_by=("batch_day",))
+    replacing what the partition held, also by nothing; other partitions stay."""
+    rows = df.where(F.col("batch_day") == F.lit(_as_date(day))).select(*tables.SPIN_COLUMNS).drop("batch_day")
+    write_parquet(rows, f"{target}/batch_day={_as_date(day).isoformat()}", mode="overwrite")
 
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
-    return (spark.read.parquet(target)
-            .withColumn("batch_day", F.col("batch_day").cast("date"))
-            .select(*tables.SPIN_COLUMNS))
+    """The play table that :func:`ingest_day` keeps."""
+    return spark.read.schema(tables.SPIN_SCHEMA).parquet(target).select(*tables.SPIN_COLUMNS)
 
 
 def ingest_days(spark: SparkSession, root: str, days=("2019-02-08", "2019-02-09", "2019-02-08"),
@@ -256,14 +268,15 @@ def scan_day_range(spark: SparkSession, root: str, start="2019-02-07", end="2019
                    target: str | None = None) -> DataFrame:
     """Plays of a range of batch days read from a day-partitioned layout.
 
-    The spins are first landed in ``batch_day=`` folders (one parallel write);
-    the range then prunes folders, so days outside it are never read.
+    Without ``target`` the range's spins are first landed in ``batch_day=``
+    folders of a new one.  Reading prunes folders, so days of an existing
+    ``target`` outside the range are never read.
     """
-    target = target or work_dir(spark, "by-day")
-    write_parquet(tables.spins(spark, root), target, mode="overwrite", partition_by=("batch_day",))
-    return (tables.scan_days(spark, target, start, end)
-            .withColumn("batch_day", F.col("batch_day").cast("date"))
-            .select(*tables.SPIN_COLUMNS))
+    if target is None:
+        target = work_dir(spark, "by-day")
+        wanted = tables.between_days(tables.spins(spark, root), start, end)
+        write_parquet(wanted, target, partition_by=("batch_day",))
+    return tables.between_days(read_landed(spark, target), start, end)
 
 
 def _day_dataset_sql(day: str) -> str:

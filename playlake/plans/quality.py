@@ -14,7 +14,7 @@ from playlake.operators.activity import calendar
 from playlake.plans.reports import ENRICHED_DATASET_SQL
 from playlake.plans.sqltext import (LATEST_SNAPSHOT, canonical_source,
                                     canonical_subscription, in_list, utc_date)
-from playlake.session import work_dir
+from playlake.session import saved, work_dir
 from playlake.sources import tables
 from playlake.sources.sinks import write_parquet
 from playlake.sources.tables import SPIN_COLUMNS
@@ -113,8 +113,7 @@ ROW_COUNTS_SQL = " UNION ALL ".join(
 def min_rows_gate(spark: SparkSession, root: str) -> DataFrame:
     """Per batch day: the delivery dataset's rows and whether it passes 100."""
     spins = tables.spins(spark, root)
-    dataset = core.enriched_dataset(spins, tables.listeners(spark, root))
-    return ops.min_rows_gate(spins, dataset, 100)
+    return ops.min_rows_gate(spins, core.count_enriched(spins, tables.listeners(spark, root), ["batch_day"], "n"), 100)
 
 
 MIN_ROWS_GATE_SQL = f"""
@@ -217,7 +216,9 @@ SELECT "column", raw, canonical, raw = canonical AS exact, rows FROM r
 def report_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per batch day: do the report's counts add up to the dataset's rows?"""
     spins = tables.spins(spark, root)
-    dataset = core.enriched_dataset(spins, tables.listeners(spark, root))
+    # Counted both ways from rows that are built once.
+    dataset = saved(core.enriched_dataset(spins, tables.listeners(spark, root))
+                    .select("batch_day", "zipcode", "subscription_type"))
     report = core.count_by(dataset, ("batch_day", "zipcode", "subscription_type"))
     return ops.report_reconciliation(spins, dataset, report)
 
@@ -237,7 +238,7 @@ LEFT JOIN d ON s.batch_day = d.batch_day LEFT JOIN r ON s.batch_day = r.batch_da
 def day_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Rows landed per calendar day of the range; missing days included."""
     days = calendar(spark, COVERAGE_START, COVERAGE_END)
-    return ops.day_coverage(tables.spins(spark, root), days)
+    return ops.day_coverage(tables.between_days(tables.spins(spark, root), COVERAGE_START, COVERAGE_END), days)
 
 
 DAY_COVERAGE_SQL = f"""

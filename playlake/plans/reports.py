@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playlake.functions.labels import (PLAY_SOURCES, canonical_source,
                                        canonical_subscription)
-from playlake.operators.core import DATASET_COLUMNS, count_by, enriched_dataset, sort_report
+from playlake.operators.core import DATASET_COLUMNS, count_by, count_enriched, enriched_dataset, sort_report
 from playlake.operators.ranking import top_n_per_group
 from playlake.plans.sqltext import canonical_source as sql_canonical_source
 from playlake.plans.sqltext import canonical_subscription as sql_canonical_subscription
@@ -59,6 +59,10 @@ def _dataset(spark: SparkSession, root: str, dataset_path: str | None = None) ->
     return enriched_dataset(tables.spins(spark, root), tables.listeners(spark, root))
 
 
+def _counts(spark: SparkSession, root: str, keys: tuple[str, ...]) -> DataFrame:
+    return count_enriched(tables.spins(spark, root), tables.listeners(spark, root), keys)
+
+
 def materialize_enriched_dataset(spark: SparkSession, root: str, path: str) -> DataFrame:
     """Write the enriched dataset once, partitioned by batch day, and return
     it read back.  Report jobs given ``dataset_path=path`` then read it
@@ -80,12 +84,16 @@ def zip_subscription_report(dataset: DataFrame) -> DataFrame:
 
 def zip_subscription_counts(spark: SparkSession, root: str, dataset_path: str | None = None) -> DataFrame:
     """Plays per zip code and subscription type over all batch days."""
+    if dataset_path is None:
+        return sort_report(_counts(spark, root, REPORT_KEYS), REPORT_KEYS)
     return zip_subscription_report(_dataset(spark, root, dataset_path))
 
 
 def daily_zip_subscription_counts(spark: SparkSession, root: str, dataset_path: str | None = None) -> DataFrame:
     """The daily report for every batch day at once."""
     keys = ("batch_day",) + REPORT_KEYS
+    if dataset_path is None:
+        return sort_report(_counts(spark, root, keys), keys)
     return sort_report(count_by(_dataset(spark, root, dataset_path), keys, "spins"), keys)
 
 

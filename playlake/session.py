@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for: UTC for any session-zone dependent
 # expression, adaptive execution for runtime broadcast decisions, partition
@@ -88,6 +88,19 @@ def cluster_conf(input_bytes: int, cores: int, input_per_partition: int = 1 << 3
     }
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once, written to the shared checkpoint folder and read
+    from there, for results that several later steps need."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made in this run with :func:`work_dir`."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked of the Hadoop file system that serves it
     (local, HDFS or an object store)."""

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 SPIN_COLUMNS = ("batch_day", "artist_id", "artist_name", "track_id", "track_title",
                 "date_time", "elapsed_seconds", "play_source", "listener_id")
+SPIN_SCHEMA = ("batch_day date, artist_id bigint, artist_name string, track_id bigint, "
+               "track_title string, date_time timestamp, elapsed_seconds int, "
+               "play_source string, listener_id bigint")
 LISTENER_ATTRIBUTES = ("age", "gender", "subscription_type", "country", "zipcode")
 LISTENER_COLUMNS = ("listener_id",) + LISTENER_ATTRIBUTES + ("snapshot_day",)
 TRACK_LOG_COLUMNS = ("line_no", "artist_id", "artist_name", "artist_uri", "track_id",
@@ -60,5 +63,9 @@ def scan_days(spark: SparkSession, path: str, start, end, day_column: str = "bat
     so folders outside it are never listed or read; a day without a folder
     simply contributes no rows.
     """
-    start_d, end_d = F.lit(start).cast("date"), F.lit(end).cast("date")
-    return scan_parquet(spark, path).where(F.col(day_column).between(start_d, end_d))
+    return between_days(scan_parquet(spark, path), start, end, day_column)
+
+
+def between_days(df: DataFrame, start, end, day_column: str = "batch_day") -> DataFrame:
+    """Rows whose day lies in ``start..end``; the bounds reach the scan."""
+    return df.where(F.col(day_column).between(F.lit(start).cast("date"), F.lit(end).cast("date")))
