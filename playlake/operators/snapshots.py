@@ -131,9 +131,10 @@ def snapshot_in_force(spins: DataFrame, listeners: DataFrame) -> DataFrame:
 
 def merge_snapshot(current: DataFrame, snapshot: DataFrame, day_column: str = "last_seen") -> DataFrame:
     """Upsert one snapshot into a current table keyed by listener_id: the
-    snapshot's distinct rows replace all rows of the listeners it holds;
-    other listeners keep theirs."""
+    snapshot's distinct rows replace all rows of the listeners it holds,
+    unless those come from a later day; other listeners keep theirs."""
     incoming = dedupe_rows(snapshot.select("listener_id", *LISTENER_ATTRIBUTES,
                                            F.col("snapshot_day").alias(day_column)))
-    kept = current.join(incoming.select("listener_id").distinct(), "listener_id", "left_anti")
-    return kept.unionByName(incoming)
+    both = current.unionByName(incoming)
+    newest = both.groupBy("listener_id").agg(F.max(day_column).alias(day_column))
+    return dedupe_rows(both).join(newest, ["listener_id", day_column]).select(current.columns)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from playlake.operators import snapshots as ops
 from playlake.functions.labels import canonical_subscription as canon
-from playlake.operators.core import (count_by, dedupe_rows, enriched_dataset,
+from playlake.operators.core import (count_by, count_enriched, dedupe_rows, enriched_dataset,
                                      latest_snapshot, valid_plays)
+from playlake.operators.quality import delivered_days
 from playlake.plans.reports import ENRICHED_DATASET_SQL
 from playlake.plans.sqltext import canonical_subscription
 from playlake.session import path_exists, work_dir
@@ -138,6 +139,31 @@ SELECT batch_day, zc AS zipcode, st AS subscription_type, count(*) AS spins FROM
 """
 
 
+def delivery_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Report counts of delivered days that the latest listener snapshot would
+    change, so that recipients can be sent corrections."""
+    days = delivered_days(tables.deliveries(spark, root)).where("delivered").select(F.col("day").alias("batch_day"))
+    keys, zero = ("batch_day", "zipcode", "subscription_type"), F.lit(0).cast("long")
+    now = count_enriched(tables.spins(spark, root), tables.listeners(spark, root), keys)
+    both = (spins_as_of_snapshot(spark, root).select(*keys, F.col("spins").alias("old_spins"), zero.alias("new_spins"))
+            .unionByName(now.select(*keys, zero.alias("old_spins"), F.col("spins").alias("new_spins"))))
+    return (both.join(days, "batch_day", "left_semi").groupBy(*keys)
+            .agg(F.sum("old_spins").alias("old_spins"), F.sum("new_spins").alias("new_spins"))
+            .withColumn("change", F.col("new_spins") - F.col("old_spins")).where("change <> 0"))
+
+
+DELIVERY_CORRECTIONS_SQL = f"""
+WITH o AS ({SPINS_AS_OF_SNAPSHOT_SQL}),
+n AS (SELECT batch_day, zipcode, subscription_type, count(*) AS spins FROM ({ENRICHED_DATASET_SQL}) e GROUP BY ALL),
+d AS (SELECT day FROM deliveries GROUP BY day HAVING bool_or(output = 'dataset') AND bool_or(output = 'counts_by_zip_sub')),
+b AS (SELECT batch_day, zipcode, subscription_type, spins AS a, 0 AS z FROM o
+      UNION ALL SELECT batch_day, zipcode, subscription_type, 0, spins FROM n)
+SELECT batch_day, zipcode, subscription_type, CAST(sum(a) AS BIGINT) AS old_spins, CAST(sum(z) AS BIGINT) AS new_spins,
+       CAST(sum(z) - sum(a) AS BIGINT) AS change
+FROM b WHERE batch_day IN (SELECT day FROM d) GROUP BY ALL HAVING sum(z) <> sum(a)
+"""
+
+
 def subscription_engagement(spark: SparkSession, root: str) -> DataFrame:
     """Per canonical subscription type of the latest snapshot: listeners,
     active listeners, plays and plays per active listener."""
@@ -238,22 +264,23 @@ def upsert_listeners(spark: SparkSession, root: str, store: str | None = None) -
     Each merge writes a new version folder (``v<n>``) of the table, read back
     for the next merge, and then logs ``(snapshot_day, version)`` in
     ``applied``.  A rerun on the same store starts from the last logged
-    version and merges only newer snapshot days, so applying a snapshot
-    again changes nothing and a run stopped mid-merge resumes cleanly.
+    version and merges the days not yet logged, also one that landed late, so
+    applying a snapshot again changes nothing and a run stopped mid-merge
+    resumes cleanly.
     Writing each version cuts the lineage, so the plan stays one merge deep.
     """
     listeners = tables.listeners(spark, root)
     store = store or work_dir(spark, "listeners-upsert")
     log_path = f"{store}/applied"
     done = _applied_days(spark, log_path)
-    last_day, version = max(done, key=lambda x: x[1]) if done else (None, 0)
+    merged, version = {day for day, _ in done}, max((v for _, v in done), default=0)
     schema = "listener_id bigint, age string, gender string, subscription_type string, " \
              "country string, zipcode int, last_seen date"
     current = spark.read.parquet(f"{store}/v{version}") if version else spark.createDataFrame([], schema)
     days = [r["snapshot_day"] for r in
             listeners.select("snapshot_day").distinct().orderBy("snapshot_day").collect()]
     for day in days:
-        if last_day is not None and day <= last_day:
+        if day in merged:
             continue
         snap = listeners.where(F.col("snapshot_day") == F.lit(day))
         version += 1
