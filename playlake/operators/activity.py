@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from playlake.functions.labels import canonical_source
 from playlake.functions.times import utc_date, utc_hour
-from playlake.operators.core import dedupe_rows, valid_plays
+from playlake.operators.core import dedupe_rows, listener_plays, valid_plays
 from playlake.operators.ranking import top_n_per_group
+from playlake.session import saved
 from playlake.sources.tables import SPIN_COLUMNS
 
 
@@ -88,8 +89,9 @@ def weekly_active_listeners(spins: DataFrame, start, end, window_days: int = 7)
     Plays are first summed per (batch_day, listener); only those much smaller
     rows are copied into the ``window_days`` windows they belong to.
     """
-    daily = (valid_plays(spins).where(F.col("listener_id").isNotNull())
-             .groupBy("batch_day", "listener_id").agg(F.count(F.lit(1)).alias("plays")))
+    first = F.date_sub(F.lit(start).cast("date"), window_days - 1)
+    needed = spins.where(F.col("batch_day").between(first, F.lit(end).cast("date")))
+    daily = listener_plays(needed).where(F.col("listener_id").isNotNull())
     spread = (daily.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
               .withColumn("day", F.date_add("batch_day", F.col("k")))
               .where(F.col("day").between(F.lit(start).cast("date"), F.lit(end).cast("date"))))
@@ -104,11 +106,10 @@ def weekly_active_listeners(spins: DataFrame, start, end, window_days: int = 7)
 def hot_listeners(spins: DataFrame, one_in: int = 100) -> DataFrame:
     """Listeners with at least one play in ``one_in`` of their batch day,
     compared in integers so a share exactly at the threshold passes."""
-    plays = valid_plays(spins)
-    totals = plays.groupBy("batch_day").agg(F.count(F.lit(1)).alias("total"))
-    per_listener = (plays.where(F.col("listener_id").isNotNull())
-                    .groupBy("batch_day", "listener_id").agg(F.count(F.lit(1)).alias("plays")))
-    return (per_listener.join(totals, "batch_day")
+    # One small row per day and listener; the totals are sums of the same rows.
+    daily = saved(listener_plays(spins))
+    totals = daily.groupBy("batch_day").agg(F.sum("plays").alias("total"))
+    return (daily.where(F.col("listener_id").isNotNull()).join(totals, "batch_day")
             .where(F.col("plays") * F.lit(one_in) >= F.col("total"))
             .select("batch_day", "listener_id", "plays",
                     (F.col("plays") / F.col("total")).alias("share")))
@@ -194,9 +195,10 @@ def listening_sessions(spins: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     per session with partial aggregation, so even one endless session of a
     hot listener is spread over many tasks.
     """
-    plays = dedupe_rows(spins.select(*SPIN_COLUMNS)).where(F.col("listener_id").isNotNull())
-    points = plays.select("listener_id", "date_time").distinct()
-    sessions = assign_sessions(session_starts(points, gap_seconds))
+    # Both are needed several times; spins are read and de-duplicated once.
+    plays = saved(dedupe_rows(spins.select(*SPIN_COLUMNS)).where(F.col("listener_id").isNotNull()))
+    starts = saved(session_starts(plays.select("listener_id", "date_time").distinct(), gap_seconds))
+    sessions = assign_sessions(starts)
     tagged = plays.join(sessions, ["listener_id", "date_time"])
     return (tagged.groupBy("listener_id", "session_start")
             .agg(F.max("date_time").alias("session_end"),
@@ -236,3 +238,31 @@ def session_stats_by_day(sessions: DataFrame) -> DataFrame:
                  F.max(F.unix_seconds("session_end") - F.unix_seconds("session_start"))
                  .cast("long").alias("longest_seconds"))
             .withColumn("plays_per_session", F.col("plays") / F.col("sessions")))
+
+
+def next_tracks(spins: DataFrame, n: int = 10, gap_seconds: int = 1800) -> DataFrame:
+    """For each track the ``n`` tracks most often played right after it.
+
+    A listener's next play counts if it starts within ``gap_seconds``.  It is
+    then in the same stretch of ``gap_seconds`` or the first of the next one,
+    so no task orders a listener's whole history; plays of one track in one
+    second are one row with a count.
+    """
+    bucket = F.floor(F.unix_seconds("date_time") / gap_seconds)
+    plays = (valid_plays(spins).where(F.col("listener_id").isNotNull())
+             .groupBy("listener_id", bucket.alias("bucket"), "date_time", "track_id")
+             .agg(F.count(F.lit(1)).alias("copies")))
+    first = (plays.groupBy("listener_id", (F.col("bucket") - 1).alias("bucket"))
+             .agg(F.min(F.struct("date_time", "track_id")).alias("first")))
+    order = Window.partitionBy("listener_id", "bucket").orderBy("date_time", "track_id")
+    following = (plays.withColumn("after", F.lead(F.struct("date_time", "track_id")).over(order))
+                 .join(first, ["listener_id", "bucket"], "left")
+                 .withColumn("after", F.coalesce("after", "first")))
+    near = F.unix_seconds("after.date_time") - F.unix_seconds("date_time") <= gap_seconds
+    links = (following.where(near).select("track_id", F.col("after.track_id").alias("next_track_id"), F.lit(1).alias("n"))
+             .unionAll(plays.where("copies > 1").select("track_id", "track_id", F.col("copies") - 1)))
+    pairs = links.groupBy("track_id", "next_track_id").agg(F.sum("n").alias("times"))
+    totals = pairs.groupBy("track_id").agg(F.sum("times").alias("all"))
+    top = top_n_per_group(pairs, ["track_id"], [F.col("times").desc(), F.col("next_track_id")], n, "next_track_id")
+    return top.join(totals, "track_id").select("track_id", "rank", "next_track_id", "times",
+                                               (F.col("times") / F.col("all")).alias("share"))

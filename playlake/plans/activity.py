@@ -226,3 +226,20 @@ SELECT {utc_date('session_start')} AS day, count(*) AS sessions, count(DISTINCT
        sum(plays) / count(*) AS plays_per_session
 FROM s GROUP BY 1
 """
+
+
+def next_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """For each track, the ten tracks that listeners most often play right after it."""
+    return ops.next_tracks(tables.spins(spark, root))
+
+
+NEXT_TRACKS_SQL = f"""
+WITH v AS ({VALID_PLAYS} AND listener_id IS NOT NULL),
+f AS (SELECT track_id, date_time, lead(track_id) OVER w AS next_track_id, lead(date_time) OVER w AS next_time
+      FROM v WINDOW w AS (PARTITION BY listener_id ORDER BY date_time, track_id)),
+p AS (SELECT track_id, next_track_id, count(*) AS times FROM f
+      WHERE epoch(next_time) - epoch(date_time) <= 1800 GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY times DESC, next_track_id) AS rk,
+             sum(times) OVER (PARTITION BY track_id) AS total FROM p)
+SELECT track_id, CAST(rk AS INTEGER) AS rank, next_track_id, times, times / total AS share FROM r WHERE rk <= 10
+"""
