@@ -20,8 +20,7 @@ def tsv_to_parquet_spins(spark: SparkSession, root: str, out: str | None = None)
     accepted, rejected = tsv.parse_spin_lines(tables.tsv_lines(spark, root))
     write_parquet(rejected, f"{out}/rejected", mode="overwrite")
     write_parquet(accepted, f"{out}/spins", mode="overwrite", partition_by=("batch_day",))
-    stored = spark.read.parquet(f"{out}/spins")
-    return stored.withColumn("batch_day", F.col("batch_day").cast("date")).select(*SPIN_OUT)
+    return spark.read.schema(accepted.schema).parquet(f"{out}/spins").select(*SPIN_OUT)
 
 
 def tsv_to_parquet_listeners(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -34,6 +33,31 @@ def tsv_to_parquet_listeners(spark: SparkSession, root: str, out: str | None = N
     return spark.read.parquet(f"{out}/listeners").select(*LISTENER_OUT)
 
 
+def tsv_folder_to_parquet(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Convert the landed ``spins-<day>.tsv`` and ``listeners.tsv`` files anywhere
+    below the folder ``root`` to the Parquet tables ``spins`` and ``listeners``
+    in ``out`` and return the plays.  Lines with a wrong number of fields go
+    to ``rejected``."""
+    out = out or work_dir(spark, "converted-folder")
+    parts = {}
+    for table, files, spec in (("spins", "*spins-*.tsv", tsv.SPIN_FIELDS), ("listeners", "*listeners.tsv", tsv.LISTENER_FIELDS)):
+        schema = ", ".join([*(f"{name} string" for name, _ in spec), "rejected string"])
+        lines = tsv.scan_tsv(spark, root, schema, files).withColumn("file", F.col("_metadata.file_path"))
+        # An empty field is empty text, and the last one may end in a carriage return.
+        fields = F.array(*[F.coalesce(name, F.lit("")) for name, _ in spec[:-1]],
+                         F.regexp_replace(F.coalesce(spec[-1][0], F.lit("")), "\r\\z", ""))
+        parts[table] = lines.withColumn("fields", fields)
+        # Only a query that reads all fields sees which lines have too few or too many.
+        write_parquet(lines.where("rejected is not null"), f"{out}/rejected/{table}", mode="overwrite")
+    day = F.try_to_date(F.regexp_extract("file", tsv.SPIN_FILE, 1))
+    good = {k: v.where("rejected is null") for k, v in parts.items()}
+    plays = good["spins"].select(day.alias("batch_day"), *tsv.typed_fields(F.col("fields"), tsv.SPIN_FIELDS))
+    write_parquet(plays, f"{out}/spins", mode="overwrite", partition_by=("batch_day",))
+    write_parquet(good["listeners"].select(*tsv.typed_fields(F.col("fields"), tsv.LISTENER_FIELDS)), f"{out}/listeners",
+                  mode="overwrite")
+    return spark.read.schema(tables.SPIN_SCHEMA).parquet(f"{out}/spins").select(*tables.SPIN_COLUMNS)
+
+
 def parse_event_time(spark: SparkSession, root: str) -> DataFrame:
     """The raw play-time text of landed spin lines and its parsed instant."""
     return tsv.event_times(tables.tsv_lines(spark, root))

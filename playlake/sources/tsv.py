@@ -104,14 +104,19 @@ def line_issues(lines: DataFrame) -> DataFrame:
     return spins.unionByName(listeners)
 
 
-def scan_tsv(spark, path: str, schema=None) -> DataFrame:
+def scan_tsv(spark, path: str, schema=None, files: str = "*") -> DataFrame:
     """Read tab-separated files with a header row.
 
     Without a schema, types are inferred (an extra pass over the files, and
     zip codes such as ``01234`` become numbers); with a schema the files are
     read once and values keep the declared type.  Quotes are ordinary
-    characters, as in the delivered files.
+    characters, as in the delivered files.  ``path`` may be a folder, whose
+    files of all depths are read, or those whose names match ``files``.  A
+    string column named ``rejected`` in the schema gets the text of lines with
+    too few or too many fields.
     """
-    reader = spark.read.option("sep", "\t").option("header", True).option("quote", "")
+    reader = (spark.read.option("sep", "\t").option("header", True).option("quote", "")
+              .option("recursiveFileLookup", True).option("pathGlobFilter", files)
+              .option("columnNameOfCorruptRecord", "rejected"))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)

@@ -1,24 +1,55 @@
-"""Plan properties every read-only job must keep."""
+"""Plan properties every job must keep, in its result and in all it writes."""
 
 import inspect
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from playlake.__main__ import jobs
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
-WRITES = {"out", "out_root", "store", "path"}
-
-
-def _read_only_jobs():
-    for name, fn in sorted(jobs().items()):
-        params = set(inspect.signature(fn).parameters)
-        if params & WRITES or fn.__module__.endswith((".models", ".streams")):
-            continue
-        yield pytest.param(fn, id=name)
-
-
-@pytest.mark.parametrize("fn", list(_read_only_jobs()))
-def test_plan_has_no_cross_product_or_python(spark, small, fn):
-    plan = fn(spark, small)._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in FORBIDDEN if node in plan]
+#: The few listeners whose shortlist is used up are scored against every track.
+ALLOWED = {"track_recommendations": {"CartesianProduct"}}
+#: Reads a folder of files, not tables.
+SKIPPED = {"tsv_folder_to_parquet"}
+
+
+@pytest.fixture()
+def plans(monkeypatch):
+    """Plans of all that is saved, written or collected while a test runs."""
+    seen = []
+
+    def watch(owner, name, frame):
+        original = getattr(owner, name)
+
+        def call(self, *args, **kwargs):
+            seen.append(frame(self)._jdf.queryExecution().executedPlan().toString())
+            return original(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, name, call)
+
+    watch(DataFrame, "checkpoint", lambda df: df)
+    watch(DataFrame, "collect", lambda df: df)
+    for name in ("parquet", "text"):
+        watch(DataFrameWriter, name, lambda writer: writer._df)
+    return seen
+
+
+@pytest.mark.parametrize("name", sorted(set(jobs()) - SKIPPED))
+def test_plans_have_no_cross_product_or_python(spark, small, scratch, plans, name):
+    job = jobs()[name]
+    needed = [p for p, v in list(inspect.signature(job).parameters.items())[2:] if v.default is v.empty]
+    result = job(spark, small, *[f"{scratch}/{p}" for p in needed])
+    plans.append(result._jdf.queryExecution().executedPlan().toString())
+    assert not {node for node in FORBIDDEN for plan in plans if node in plan} - ALLOWED.get(name, set())
+
+
+@pytest.mark.parametrize("name,most", [("skip_model", 1), ("listening_sessions", 1), ("hot_listeners", 1),
+                                       ("report_reconciliation", 2), ("listener_segments", 1), ("session_stats_by_day", 1)])
+def test_spins_are_read_once(spark, small, plans, name, most):
+    """The reconciliation also lists the days that have no dataset rows."""
+    result = jobs()[name](spark, small)
+    plans.append(result._jdf.queryExecution().executedPlan().toString())
+    assert sum(line.count("FileScan parquet") for plan in set(plans) for line in plan.splitlines()
+               if "elapsed_seconds" in line or "batch_day" in line) <= most
