@@ -16,7 +16,6 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 #: A paragraph here is a line, or a sentence of it, with the marks that end it.
 PARAGRAPH = re.compile(r"[^\n.!?]*[\n.!?]+\s*|[^\n.!?]+")

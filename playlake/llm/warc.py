@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from playlake.session import saved
 
-ARCHIVE_BYTES = 64 << 20
 ENTRY = ("urlkey string, captured string, page_id bigint, payload_bytes bigint, payload_digest string, "
          "record_type string, refers_to bigint, archive string, offset bigint, run bigint, place int")
 
