@@ -18,10 +18,10 @@ import argparse
 import inspect
 import sys
 
-from playlake.plans import (activity, delivery, estimates, landing, models, privacy, quality,
+from playlake.plans import (activity, delivery, estimates, landing, models, partners, privacy, quality,
                             reports, shareable, snapshots, streams)
 
-_MODULES = (activity, delivery, estimates, landing, models, privacy, quality, reports, shareable,
+_MODULES = (activity, delivery, estimates, landing, models, partners, privacy, quality, reports, shareable,
             snapshots, streams)
 
 

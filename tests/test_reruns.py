@@ -9,7 +9,7 @@ import pytest
 from playlake.operators import activity
 from playlake.operators.models import prior_skip_rate
 from playlake.operators.quality import FailedValidationError
-from playlake.plans import delivery, landing, privacy, quality, snapshots
+from playlake.plans import delivery, landing, partners, privacy, quality, snapshots
 from playlake.sources import tables
 from playlake.streaming import spins as streams
 from tests.helpers import D, as_set, listener, listeners_df, spin, spins_df, ts
@@ -142,3 +142,16 @@ def test_folder_of_tsv_files(spark, scratch):
     assert as_set(got) == as_set(spins_df(spark, [first, (D, None, "artist", 10, "song", None, None, "Station ", None)]))
     assert spark.read.parquet(f"{scratch}/out/rejected/spins").count() == 2
     assert [r["zipcode"] for r in spark.read.parquet(f"{scratch}/out/listeners").collect()] == [2134]
+
+
+def test_partners_get_their_own_plays_only(spark, scratch):
+    """Made-up log lines: one partner, two partners, none."""
+    save(spark, scratch, [spin(name=" Ann ", title="One"), spin(name="ann", title="one"), spin(title="Two"), spin(title="None")])
+    log = [(1, "1", "ANN", "u", "1", "one ", "u", "i", "c", "p1"), (2, "1", "ann", "u", "1", "One", "u", "i", "c", None),
+           (3, "1", "artist", "u", "2", "two", "u", "i", "c", "p1"), (4, "1", "artist", "u", "2", "two", "u", "i", "c", "p2")]
+    names = ", ".join(f"{c} {'bigint' if c == 'line_no' else 'string'}" for c in tables.TRACK_LOG_COLUMNS)
+    spark.createDataFrame(log, names).write.parquet(f"{scratch}/track_log.parquet")
+    report = partners.partner_delivery(spark, scratch, f"{scratch}/out")
+    assert sorted((r["partner_id"] or "", r["spins"]) for r in report.collect()) == [("", 2), ("p1", 2)]
+    assert [f for f in os.listdir(f"{scratch}/out/dataset") if "=" in f] == ["partner_id=p1"]
+    assert spark.read.parquet(f"{scratch}/out/without_partner/dataset").count() == 2
