@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ SEED_BYTES = 16
 BLOCK_BYTES = 8 << 20
 #: Text whose keys meet in one group, on average.
 GROUP_BYTES = 8 << 20
+#: Stands for a missing ``doc_id``.
+LAST_ID = (1 << 63) - 1
 MIXED = "_block bigint, _group bigint, _keys binary"
 SPREAD = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -374,33 +377,34 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
     ``n_removed``, ``n_spans`` (removed runs), ``kept_sha256`` and, unless
     ``with_text`` is false, ``kept`` (the remaining bytes, joined); own columns
     of these names give way.  Rows that share a ``doc_id`` are not held against
-    each other.
+    each other; those without one come after all others.
     """
     made = {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "kept_sha256": "string"}
     made |= {"kept": "binary"} if with_text else {}
-    others = [f for f in docs.schema.fields if f.name not in {"text", "doc_id", *made}]
+    others = [f for f in docs.schema.fields if f.name.lower() not in {"text", *made}]
+    row = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in others)
     text = F.coalesce("text", F.lit("")).cast("binary")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, -(-size // BLOCK_BYTES))
     spark = docs.sparkSession
     parts = max(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Every later step reads this one exchange of the texts.
-    blocks = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("_block"), F.col("doc_id").cast("bigint"),
-                         text.alias("_bytes"), *[f.name for f in others]).repartition(parts, "_block")
+    # Every later step reads this one exchange of the texts.  The other columns
+    # travel as one, so that their names and nulls don't matter.
+    blocks = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(count)).alias("_block"),
+                         F.coalesce(F.col("doc_id").cast("bigint"), F.lit(LAST_ID)).alias("doc_id"), text.alias("_bytes"),
+                         F.struct(*[F.col(f"`{f.name}`") for f in others]).alias("_row")).repartition(parts, "_block")
     found = find_repeats(blocks, max(1, -(-size // GROUP_BYTES)), length)
-    names = ["doc_id", *[f.name for f in others], *made]
 
-    def cut(key: tuple, part: pd.DataFrame, ranges: pd.DataFrame) -> pd.DataFrame:
-        block = Block(part["doc_id"], part["_bytes"])
+    def cut(part: pa.Table, ranges: pa.Table) -> pa.Table:
+        block = Block(part["doc_id"].to_pandas(), part["_bytes"].to_pandas())
         delta = np.zeros(len(block.data) + 1, dtype=np.int32)
-        for x in ranges["ranges"]:
+        for x in ranges["ranges"].to_pylist():
             found = unpack(x, "i8,i8,i8")
             row, start, n = (found[f"f{i}"] for i in range(3))
             at = block.starts[row] + start
             np.add.at(delta, at, 1)
             np.add.at(delta, at + n, -1)
         gone = np.cumsum(delta[:-1]) > 0
-        out = part.iloc[block.order][["doc_id", *[f.name for f in others]]].copy()
         rows = []
         for a, b in zip(block.starts.tolist(), block.ends.tolist()):
             lost = gone[a:b]
@@ -408,10 +412,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
             kept = block.data[a:b][~lost].tobytes() if n else block.bytes[a:b]
             spans = int(np.count_nonzero(lost[1:] & ~lost[:-1])) + int(lost[0]) if n else 0
             rows.append((b - a, n, spans, hashlib.sha256(kept).hexdigest(), *[kept] * with_text))
-        for name, values in zip(made, zip(*rows)):
-            out[name] = values
-        return out[names]
+        return pa.table([part["_row"].take(block.order), *map(pa.array, zip(*rows))], names=["_row", *made])
 
-    schema = ", ".join(["doc_id bigint", *(f"`{f.name}` {f.dataType.simpleString()}" for f in others),
-                        *(f"{k} {v}" for k, v in made.items())])
-    return blocks.groupBy("_block").cogroup(found.groupBy("_block")).applyInPandas(cut, schema)
+    schema = ", ".join([f"_row struct<{row}>", *(f"{k} {v}" for k, v in made.items())])
+    left = blocks.groupBy("_block").cogroup(found.groupBy("_block")).applyInArrow(cut, schema)
+    return left.select("_row.*", *made)

@@ -91,6 +91,9 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataF
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its group."""
-    extra = near_duplicates(docs, words, distance).where("component_id <> doc_id").select("doc_id").distinct()
+    """The rows of ``docs`` whose ``doc_id`` is the smallest of its group.
+
+    Rows that share a ``doc_id`` stay if one of them would; rows without one stay."""
+    extra = (near_duplicates(docs, words, distance).groupBy("doc_id")
+             .agg(F.bool_or(F.col("component_id") == F.col("doc_id")).alias("first")).where("not first").select("doc_id"))
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)

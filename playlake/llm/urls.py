@@ -87,7 +87,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url",
               .select("u_url", F.col("best.r_rule").alias("u_rule"), F.col("best.r_verdict").alias("u_verdict")))
     kept = [c for c in pages.columns if c not in results or c == url_col]
     url = pages[url_col]
-    return (pages.join(judged, url == F.col("u_url"), "left")
+    return (pages.join(judged, url == judged["u_url"], "left")
             .select(*[pages[c] for c in kept], url_host(url).alias("host"), url_path(url).alias("path"),
-                    F.col("u_rule").alias("rule"),
-                    F.coalesce("u_verdict", F.lit(default)).alias("verdict")))
+                    judged["u_rule"].alias("rule"),
+                    F.coalesce(judged["u_verdict"], F.lit(default)).alias("verdict")))

@@ -13,9 +13,10 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 #: A paragraph here is a line, or a sentence of it, with the marks that end it.
 PARAGRAPH = re.compile(r"[^\n.!?]*[\n.!?]+\s*|[^\n.!?]+")
@@ -143,29 +144,32 @@ def compare_versions(versions: DataFrame, text: str, others: Sequence[str], cell
     other ``<name>_fingerprint``, ``<name>_likeness`` (twice the shared
     paragraphs over the sum of both counts; 1 for two empty texts),
     ``<name>_removed`` and ``<name>_added`` (how many paragraphs only the
-    first or only the other text has).  Null texts count as empty.
+    first or only the other text has).  Null texts count as empty; own
+    columns named like the new ones give way.
     """
     texts = [text, *others]
-    kept = [f for f in versions.schema.fields if f.name not in texts]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in kept), "fingerprint string",
-                        *(f"`{o}_fingerprint` string, `{o}_likeness` double, `{o}_removed` int, `{o}_added` int"
-                          for o in others)])
-
-    def run(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    made = {"fingerprint": "string"}
+    for o in others:
+        made |= {f"{o}_fingerprint": "string", f"{o}_likeness": "double", f"{o}_removed": "int", f"{o}_added": "int"}
+    kept = [f for f in versions.schema.fields if f.name not in {*texts, *made}]
+    row = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in kept)
+    schema = ", ".join([f"_row struct<{row}>", *(f"`{k}` {v}" for k, v in made.items())])
+
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in parts:
-            for at in range(0, len(whole), rows):
-                part = whole.iloc[at:at + rows]
-                out = part[[f.name for f in kept]].copy()
-                own = Paragraphs.of(part[text])
-                out["fingerprint"] = _print(sketch(own, cells))
+            for at in range(0, whole.num_rows, rows):
+                part = whole.slice(at, rows)
+                own = Paragraphs.of(part[text].to_pylist())
+                out = [_print(sketch(own, cells))]
                 for name in others:
-                    other = Paragraphs.of(part[name])
+                    other = Paragraphs.of(part[name].to_pylist())
                     number, _, sign = differences(own, other, cells)
-                    removed, added = (np.bincount(number[sign == s], minlength=len(part)) for s in (1, -1))
+                    removed, added = (np.bincount(number[sign == s], minlength=part.num_rows) for s in (1, -1))
                     total = own.counts() + other.counts()
-                    out[f"{name}_fingerprint"] = _print(sketch(other, cells))
-                    out[f"{name}_likeness"] = np.where(total > 0, 1 - (removed + added) / np.maximum(total, 1), 1.0)
-                    out[f"{name}_removed"], out[f"{name}_added"] = removed.astype("int32"), added.astype("int32")
-                yield out
+                    likeness = np.where(total > 0, 1 - (removed + added) / np.maximum(total, 1), 1.0)
+                    out += [_print(sketch(other, cells)), likeness, removed.astype("int32"), added.astype("int32")]
+                yield pa.record_batch([part["_row"], *map(pa.array, out)], names=["_row", *made])
 
-    return versions.mapInPandas(run, schema)
+    # The other columns travel as one, so that their names don't matter.
+    rows_kept = F.struct(*[F.col(f"`{f.name}`") for f in kept]).alias("_row")
+    return versions.select(rows_kept, *texts).mapInArrow(run, schema).select("_row.*", *[f"`{m}`" for m in made])

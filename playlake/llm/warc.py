@@ -14,6 +14,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ def plan_records(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
 
     Of pages with equal ``html`` of at least ``least_bytes`` UTF-8 bytes, that
     with the smallest ``page_id`` is a ``response`` and the others are
-    ``revisit`` records that refer to it.  A null ``html`` is empty.
+    ``revisit`` records that refer to it.  A null ``html`` is empty; a page
+    without ``page_id`` is stored in full.
     """
     body = F.coalesce("html", F.lit("")).cast("binary")
     listed = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"),
@@ -43,7 +45,7 @@ def plan_records(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
         F.when(again, F.col("first")).alias("refers_to"))
 
 
-def _record(page_id: int, url: str | None, html: str | None, size: int, digest: str, kind: str, refers,
+def _record(page_id: str, url: str | None, html: str | None, size: int, digest: str, kind: str, refers: str,
             captured: str) -> bytes:
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "") or f"urn:page:{page_id}"
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % size
@@ -52,7 +54,7 @@ def _record(page_id: int, url: str | None, html: str | None, size: int, digest:
             "Content-Type": "application/http; msgtype=response"}
     if kind == "revisit":
         head |= {"WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                 "WARC-Refers-To": f"<urn:page:{int(refers)}>"}
+                 "WARC-Refers-To": f"<urn:page:{refers}>"}
     else:
         block += html.encode("utf-8", "surrogatepass")
     lines = "".join(f"{k}: {v}\r\n" for k, v in head.items())
@@ -77,8 +79,8 @@ def write_archives(records: DataFrame, path: str, captured: str = "1970-01-01T00
     def members(part: pd.DataFrame) -> pd.Series:
         return pd.Series([_member(_record(*row, captured)) for row in part.itertuples(index=False)], dtype=object)
 
-    row = F.struct("page_id", "url", "html", "payload_bytes", "payload_digest", "record_type",
-                   F.coalesce("refers_to", F.lit(-1)).alias("refers_to"))
+    number = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    row = F.struct(number("page_id"), "url", "html", "payload_bytes", "payload_digest", "record_type", number("refers_to"))
     records.select(members(row).cast("string").alias("value")).write.option("lineSep", "\0").option(
         "maxRecordsPerFile", 20_000).text(path)
 
@@ -109,6 +111,11 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.lower().split("."))) + ")" + (path or "/")
 
 
+def _page_id(record_id: str) -> int | None:
+    number = record_id.removeprefix("<urn:page:").removesuffix(">")
+    return int(number) if number else None
+
+
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Index entries of all records, each archive a run sorted by key and time.
 
@@ -120,26 +127,25 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for name, data in zip(part["path"], part["content"]):
                 rows = []
                 for offset, fields, payload in parse_archive(data):
-                    page = int(fields["WARC-Record-ID"][10:-1])
+                    page = _page_id(fields["WARC-Record-ID"])
                     kind, refers, size = fields["WARC-Type"], None, len(payload)
                     digest = hashlib.sha256(payload).hexdigest()
                     stated = fields["WARC-Payload-Digest"].removeprefix("sha256:")
                     if kind == "revisit":
-                        refers, size, digest = int(fields["WARC-Refers-To"][10:-1]), None, stated
+                        refers, size, digest = _page_id(fields["WARC-Refers-To"]), None, stated
                     elif digest != stated:
                         raise ValueError(f"payload of page {page} in {name} differs from its digest")
                     rows.append((url_key(fields["WARC-Target-URI"]), fields["WARC-Date"], page, size, digest, kind,
                                  refers, name, offset))
-                rows.sort(key=lambda r: r[:3])
+                rows.sort(key=lambda r: (*r[:2], r[2] is not None, r[2] or 0))
                 run = zlib.crc32(name.encode())
-                out = pd.DataFrame([(*r, run, i) for i, r in enumerate(rows)], columns=names)
-                yield out.astype({"payload_bytes": "Int64", "refers_to": "Int64", "place": "int32"})
+                yield pd.DataFrame([(*r, run, i) for i, r in enumerate(rows)], columns=names, dtype=object)
 
     found = saved(spark.read.format("binaryFile").load(path).select("path", "content").mapInPandas(entries, ENTRY))
     # A revisit has no payload of its own: its size is that of what it refers to.
     whole = found.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("size"))
-    again = found.where("record_type = 'revisit'").join(whole, "refers_to", "left").select(
+        F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("size")).distinct()
+    again = found.where("record_type = 'revisit'").join(whole, ["refers_to", "payload_digest"], "left").select(
         *[F.col("size").alias(c) if c == "payload_bytes" else F.col(c) for c in found.columns])
     return found.where("record_type = 'response'").unionAll(again)
 
@@ -176,21 +182,22 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
 
 
 def merge_index(entries: DataFrame) -> DataFrame:
-    """Entries of all runs in global order of URL key, time and page.
+    """Entries of all runs in global order of URL key, time and page (null first).
 
     Ranges are cut within a URL's captures if need be, so a page captured
     without end is spread like any other."""
     columns = [c for c in entries.columns if c not in ("run", "place")]
-    keys = columns.index("urlkey"), columns.index("captured"), columns.index("page_id")
 
-    def merge(parts: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = [p for p in parts if len(p)]
+    def merge(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = [p for p in parts if p.num_rows]
         if not pieces:
             return
-        whole = pd.concat(pieces, ignore_index=True).sort_values(["run", "place"], ignore_index=True)
-        tables = whole[columns]
-        ordered = [list(zip(*(part[columns[k]] for k in keys), part.index)) for _, part in tables.groupby(whole["run"])]
-        yield tables.iloc[[e[-1] for e in merge_runs(ordered)]]
+        whole = pa.Table.from_batches(pieces).sort_by([("run", "ascending"), ("place", "ascending")])
+        keys, times, ids, runs = (whole[c].to_pylist() for c in ("urlkey", "captured", "page_id", "run"))
+        ordered: dict[int, list[tuple]] = {}
+        for i, page in enumerate(ids):
+            ordered.setdefault(runs[i], []).append((keys[i], times[i], page is not None, page or 0, i))
+        yield from whole.select(columns).take([e[-1] for e in merge_runs(list(ordered.values()))]).to_batches()
 
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in entries.select(columns).schema.fields)
-    return saved(entries).repartitionByRange("urlkey", "captured", "page_id").mapInPandas(merge, schema)
+    return saved(entries).repartitionByRange("urlkey", "captured", "page_id").mapInArrow(merge, schema)
