@@ -19,6 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: Length of the hashed strings; must be a power of two.
 SEED_BYTES = 16
@@ -349,11 +350,13 @@ def without_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
 
     Documents of which nothing is left go; those that were empty stay.  Where
     a cut splits a character, its rest is replaced as invalid UTF-8 is."""
-    cut = remove_repeats(docs, length).where("n_removed = 0 or n_removed < n_bytes")
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("others")
+    cut = remove_repeats(docs.select("doc_id", "text", others), length).where("n_removed = 0 or n_removed < n_bytes")
     cut = cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
+    new = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[new.get(c, F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def _batches(items: np.ndarray, kinds: np.ndarray, sizes: np.ndarray, most: int = 1 << 20) -> Iterator[np.ndarray]:
@@ -382,7 +385,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
     made = {"n_bytes": "bigint", "n_removed": "bigint", "n_spans": "bigint", "kept_sha256": "string"}
     made |= {"kept": "binary"} if with_text else {}
     others = [f for f in docs.schema.fields if f.name.lower() not in {"text", *made}]
-    row = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in others)
     text = F.coalesce("text", F.lit("")).cast("binary")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     count = max(1, -(-size // BLOCK_BYTES))
@@ -414,6 +416,7 @@ def remove_repeats(docs: DataFrame, length: int = 50, with_text: bool = True) ->
             rows.append((b - a, n, spans, hashlib.sha256(kept).hexdigest(), *[kept] * with_text))
         return pa.table([part["_row"].take(block.order), *map(pa.array, zip(*rows))], names=["_row", *made])
 
-    schema = ", ".join([f"_row struct<{row}>", *(f"{k} {v}" for k, v in made.items())])
+    added = StructType.fromDDL(", ".join(f"{k} {v}" for k, v in made.items()))
+    schema = StructType([blocks.schema["_row"], *added])
     left = blocks.groupBy("_block").cogroup(found.groupBy("_block")).applyInArrow(cut, schema)
     return left.select("_row.*", *made)

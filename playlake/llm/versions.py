@@ -17,6 +17,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: A paragraph here is a line, or a sentence of it, with the marks that end it.
 PARAGRAPH = re.compile(r"[^\n.!?]*[\n.!?]+\s*|[^\n.!?]+")
@@ -152,8 +153,10 @@ def compare_versions(versions: DataFrame, text: str, others: Sequence[str], cell
     for o in others:
         made |= {f"{o}_fingerprint": "string", f"{o}_likeness": "double", f"{o}_removed": "int", f"{o}_added": "int"}
     kept = [f for f in versions.schema.fields if f.name not in {*texts, *made}]
-    row = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in kept)
-    schema = ", ".join([f"_row struct<{row}>", *(f"`{k}` {v}" for k, v in made.items())])
+    # The other columns travel as one, so that their names don't matter.
+    packed = versions.select(F.struct(*[F.col(f"`{f.name}`") for f in kept]).alias("_row"), *texts)
+    added = StructType.fromDDL(", ".join(f"`{k}` {v}" for k, v in made.items()))
+    schema = StructType([packed.schema["_row"], *added])
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in parts:
@@ -170,6 +173,4 @@ def compare_versions(versions: DataFrame, text: str, others: Sequence[str], cell
                     out += [_print(sketch(other, cells)), likeness, removed.astype("int32"), added.astype("int32")]
                 yield pa.record_batch([part["_row"], *map(pa.array, out)], names=["_row", *made])
 
-    # The other columns travel as one, so that their names don't matter.
-    rows_kept = F.struct(*[F.col(f"`{f.name}`") for f in kept]).alias("_row")
-    return versions.select(rows_kept, *texts).mapInArrow(run, schema).select("_row.*", *[f"`{m}`" for m in made])
+    return packed.mapInArrow(run, schema).select("_row.*", *[f"`{m}`" for m in made])

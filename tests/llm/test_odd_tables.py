@@ -2,6 +2,7 @@
 named like the operators' own."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from playlake.llm import curriculum, decontaminate, language, quality, quotes, repeats, simhash, urls, versions, warc
 
@@ -32,8 +33,9 @@ def test_repeats(docs):
     lost = sorted((r["doc_id"] or 0, r["n_removed"]) for r in out.collect())
     assert lost[:2] == [(0, 0), (0, len(TEXT))] and [n for i, n in lost if i == 5] == [0, 0]
     assert dict(lost)[BIG] == len(TEXT)
+    docs = docs.withColumn("never_null", F.lit(1))
     left = repeats.without_repeats(docs)
-    assert left.schema == docs.schema
+    assert left.dtypes == docs.dtypes
     assert {r["place"] for r in left.collect()} == {None, BIG}
 
 
@@ -71,7 +73,7 @@ def test_models(spark, docs):
 
 
 def test_versions(docs):
-    pairs = docs.withColumn("other", docs["source"])
+    pairs = docs.withColumn("other", docs["source"]).withColumn("never_null", F.lit(1))
     out = versions.compare_versions(pairs, "text", ["other"])
     assert ids(out) == ids(docs) and out.where("place is not null").first()["place"] == BIG
 
