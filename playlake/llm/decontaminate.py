@@ -1,17 +1,16 @@
 """Find benchmark items that leaked into documents, also slightly edited ones.
 
-Documents and items are sequences of words.  A random walk reads a window of
-words at a pace that depends on the words themselves, so two windows that an
-insertion or deletion has shifted fall back into step: few edits become few
-differing places of the walk.  Samples of such places are hashed for every
-window of a document and looked up among the items' windows, again and again;
-what meets is checked by its exact edit distance.
+Documents and items are sequences of words.  An item that may have ``e`` edits
+is cut into ``e + 1`` pieces; however the edits fall, they leave one piece
+whole.  So every stretch of a document that is near enough to an item holds a
+piece of it word for word.  Hashes of all pieces are looked up in the documents
+and what meets is checked by its exact edit distance: no item is missed.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,12 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words per window; an item is covered by windows of the largest size it fills.
-WINDOWS = (5, 10, 20, 40)
-STEPS = 60
-WALKS = 2
-SAMPLES = 3
-PLACES = 4
+#: Items of fewer words are not looked for.
+LEAST_WORDS = 5
 #: Items looked for in one pass; more are searched in several.
 ITEMS_PER_PASS = 50_000
 
@@ -75,42 +70,21 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _sampled_steps() -> dict[tuple[int, int], np.ndarray]:
-    """Per walk and window size, the steps that each sample reads: one from
-    each quarter of a window and a half's steps."""
-    draw, out = np.random.default_rng(11), {}
-    for walk in range(WALKS):
-        for size in WINDOWS:
-            steps = size * 3 // 2
-            cuts = np.linspace(0, steps, PLACES + 1).astype(int)
-            out[walk, size] = np.stack([draw.integers(cuts[:-1], cuts[1:]) for _ in range(SAMPLES)])
-    return out
-
-
-SAMPLED = _sampled_steps()
-
-
-def window_keys(words: np.ndarray, sizes: tuple[int, ...]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Number of the sample, window size and keys of the windows from every word on."""
-    n = len(words)
-    padded = np.append(words, np.zeros(STEPS + 1, dtype=np.uint64))
-    start = np.arange(n, dtype=np.int64)
-    for walk in range(WALKS):
-        pace = _mix(padded + np.uint64(walk + 1))
-        place, keys = start.copy(), {}
-        wanted = {size: SAMPLED[walk, size] for size in sizes}
-        for step in range(max(sizes) * 3 // 2):
-            read = None
-            for size, steps in wanted.items():
-                for sample in np.flatnonzero((steps == step).any(axis=1)).tolist():
-                    if read is None:
-                        read = padded[place]
-                    seen = np.where(place - start < size, read, np.uint64(0)) if step >= size else read
-                    key = keys.get((sample, size), np.uint64(sample + 1))
-                    keys[sample, size] = (key ^ seen) * np.uint64(BASE) + (key >> np.uint64(31))
-            place += ((pace >> np.uint64(step)) & np.uint64(1)).astype(np.int64)[place]
-        for (sample, size), key in keys.items():
-            yield walk * SAMPLES + sample, size, _mix(key)
+def most_edits(words: int, similarity: float) -> int:
+    """Edits that an item of so many words may have; a fifth of 15 is 3, however
+    ``1 - 0.8`` is rounded."""
+    return int(words * (1 - similarity) + 1e-9)
+
+
+def piece_keys(words: np.ndarray, sizes: Collection[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the sizes with the keys of the pieces of that many words, one from
+    every word on that has enough words after it."""
+    keys = words
+    for size in range(1, min(max(sizes), len(words)) + 1):
+        if size > 1:
+            keys = _mix(keys[:-1] * np.uint64(BASE) + words[size - 1:])
+        if size in sizes:
+            yield size, keys
 
 
 def least_edits(item: list[bytes], text: list[bytes]) -> tuple[int, int]:
@@ -136,98 +110,95 @@ def least_edits(item: list[bytes], text: list[bytes]) -> tuple[int, int]:
 
 @dataclass
 class ItemIndex:
-    """The items' windows, by sample and size."""
+    """The items' pieces by size: keys in order, and of each its item and offset."""
 
     items: dict[int, list[bytes]]
-    tables: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
-    sizes: tuple[int, ...] = ()
+    similarity: float = 0.8
+    tables: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
+    seen: dict[int, np.ndarray] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        by: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+        by: dict[int, list[tuple[int, int, int]]] = {}
         for item, words in self.items.items():
             hashes, _ = word_hashes(b" ".join(words))
-            size = max(w for w in WINDOWS if w <= len(words))
-            # One window from the start and one to the end.
-            offsets = sorted({0, len(words) - size})
-            for sample, _, keys in window_keys(hashes, (size,)):
-                by.setdefault((sample, size), []).extend((int(keys[o]), item, o) for o in offsets)
-        for k, rows in by.items():
+            pieces = min(most_edits(len(words), self.similarity) + 1, len(words))
+            cuts = [len(words) * k // pieces for k in range(pieces + 1)]
+            keys = dict(piece_keys(hashes, {b - a for a, b in zip(cuts, cuts[1:])}))
+            for a, b in zip(cuts, cuts[1:]):
+                by.setdefault(b - a, []).append((int(keys[b - a][a]), item, a))
+        for size, rows in by.items():
             rows.sort()
-            self.tables[k] = (np.array([r[0] for r in rows], np.uint64), np.array([r[1] for r in rows], np.int64),
-                              np.array([r[2] for r in rows], np.int64))
-        self.sizes = tuple(sorted({size for _, size in by}))
-        self.seen = {}
-        for k, (keys, _, _) in self.tables.items():
-            seen = np.zeros(1 << 18 if len(keys) < 1 << 12 else 1 << 24, dtype=bool)
-            seen[keys & np.uint64(len(seen) - 1)] = True
-            self.seen[k] = seen
-
-    def candidates(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Items and the places where they may start."""
-        ahead = STEPS + 1
+            keys, items, offsets = zip(*rows)
+            self.tables[size] = np.array(keys, np.uint64), np.array(items, np.int64), np.array(offsets, np.int64)
+            self.seen[size] = np.zeros(1 << 18 if len(keys) < 1 << 13 else 1 << 24, dtype=bool)
+            self.seen[size][self.tables[size][0] & np.uint64(len(self.seen[size]) - 1)] = True
+
+    def candidates(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Items, where a piece of them stands and its offset in the item."""
         for at in range(0, len(words), 1 << 16):
-            part = words[at:at + (1 << 16) + ahead]
-            own = min(1 << 16, len(words) - at)
-            for sample, size, keys in window_keys(part, self.sizes):
-                seen = self.seen[sample, size]
-                hit = np.flatnonzero(seen[(keys[:own] & np.uint64(len(seen) - 1)).astype(np.int64)])
-                if len(hit):
-                    known, items, offsets = self.tables[sample, size]
-                    lo, hi = (np.searchsorted(known, keys[hit], side) for side in ("left", "right"))
-                    n = hi - lo
-                    nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                    row = np.repeat(lo, n) + nth
-                    yield items[row], np.repeat(hit, n) + at - offsets[row]
-
-
-def _leaks(texts: list[str | None], index: ItemIndex, similarity: float) -> list[list[dict]]:
+            for size, keys in piece_keys(words[at:at + (1 << 16) + max(self.tables)], self.tables):
+                seen, (known, items, offsets) = self.seen[size], self.tables[size]
+                hit = np.flatnonzero(seen[(keys & np.uint64(len(seen) - 1)).astype(np.int64)])
+                lo, hi = (np.searchsorted(known, keys[hit], side) for side in ("left", "right"))
+                n = hi - lo
+                row = np.repeat(lo - np.cumsum(n) + n, n) + np.arange(n.sum())
+                yield items[row], np.repeat(hit, n) + at, offsets[row]
+
+
+def _leaks(texts: list[str | None], index: ItemIndex) -> list[list[dict]]:
     """Per text the items found in it with their fewest edits."""
     out: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
     data = [plain(t) for t in texts]
     at = 0
     while at < len(data):
-        # Short texts are searched together; a window over two texts fails the
-        # exact check, which sees one text only.
+        # Short texts are searched together; what a piece over two texts finds
+        # fails the exact check, which sees one text only.
         size, to = len(data[at]), at + 1
         while to < len(data) and size + len(data[to]) < PART // 2:
             size, to = size + len(data[to]) + 1, to + 1
         joined = b" ".join(data[at:to])
         ends = np.cumsum([len(d) + 1 for d in data[at:to]])
         hashes, places = word_hashes(joined)
-        found = {(int(i), int(p)) for items, starts in index.candidates(hashes) for i, p in
-                 zip(items.tolist(), starts.tolist())}
-        for item, place in sorted(found):
-            first = places[min(max(place, 0), len(places) - 1)]
-            # A start before the text's own first word belongs to this text
-            # or the next one: both are looked at.
-            doc = int(np.searchsorted(ends, first, "right"))
-            for k in {doc, min(doc + 1, to - at - 1)}:
-                words = index.items[item]
-                slack = int(len(words) * (1 - similarity)) + 1
-                low = int(np.searchsorted(places, ends[k] - len(data[at + k]) - 1))
-                high = int(np.searchsorted(places, ends[k] - 1))
-                a, b = max(low, place - slack), min(high, place + len(words) + slack)
-                if b <= a or (k != doc and a > low):
-                    continue
-                text = WORD.findall(joined, int(places[a]), int(places[b]) if b < high else int(ends[k]) - 1)
-                edits, _ = least_edits(words, text)
-                if edits <= len(words) * (1 - similarity) and edits < out[at + k].get(item, (len(words) + 1, 0))[0]:
-                    out[at + k][item] = edits, len(words)
+        bounds = np.append(0, np.searchsorted(places, ends)).tolist()
+        found = set()
+        for items, hits, offsets in index.candidates(hashes):
+            docs = np.searchsorted(ends, places[hits], "right")
+            found.update(zip(docs.tolist(), items.tolist(), (hits - offsets).tolist()))
+        stretches: list[list[int]] = []
+        for doc, item, start in sorted(found):
+            n = len(index.items[item])
+            most = most_edits(n, index.similarity)
+            a, b = max(bounds[doc], start - most), min(bounds[doc + 1], start + n + most)
+            # Stretches that overlap are read once.
+            if stretches and stretches[-1][:2] == [doc, item] and a <= stretches[-1][3]:
+                stretches[-1][3] = b
+            else:
+                stretches.append([doc, item, a, b])
+        for doc, item, a, b in stretches:
+            words, known = index.items[item], out[at + doc]
+            most = most_edits(len(words), index.similarity)
+            text = WORD.findall(joined, int(places[a]), int(places[b]) if b < len(places) else len(joined))
+            # Every word of the item that the text lacks takes an edit.
+            if len(set(words).difference(text)) > most:
+                continue
+            edits, _ = least_edits(words, text)
+            if edits <= most and edits < known.get(item, (len(words) + 1, 0))[0]:
+                known[item] = edits, len(words)
         at = to
     return [[{"item_id": i, "edits": e, "words": n} for i, (e, n) in sorted(x.items())] for x in out]
 
 
-def leaked_items(text: Column, index: ItemIndex, similarity: float = 0.8) -> Column:
+def leaked_items(text: Column, index: ItemIndex) -> Column:
     """Array of ``item_id``, ``edits``, ``words`` for the items found in a text."""
     @F.pandas_udf("array<struct<item_id: bigint, edits: int, words: int>>")
     def of(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for part in parts:
-            yield pd.Series(_leaks(part.tolist(), index, similarity), dtype=object)
+            yield pd.Series(_leaks(part.tolist(), index), dtype=object)
 
     return of(text)
 
 
-def item_indexes(benchmark: DataFrame, per_pass: int = ITEMS_PER_PASS) -> Iterator[ItemIndex]:
+def item_indexes(benchmark: DataFrame, similarity: float = 0.8, per_pass: int = ITEMS_PER_PASS) -> Iterator[ItemIndex]:
     """Indexes of ``benchmark`` (``item_id``, ``text``), each of a bounded part.
 
     Items of under five words are left out, as such word sequences turn up by
@@ -238,9 +209,9 @@ def item_indexes(benchmark: DataFrame, per_pass: int = ITEMS_PER_PASS) -> Iterat
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(passes)) == k).collect()
         words = {r["item_id"]: WORD.findall(plain(r["text"])) for r in part}
-        kept = {i: w for i, w in words.items() if len(w) >= WINDOWS[0]}
+        kept = {i: w for i, w in words.items() if len(w) >= LEAST_WORDS}
         if kept:
-            yield ItemIndex(kept)
+            yield ItemIndex(kept, similarity)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -249,8 +220,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
     An item is found if a stretch of the document turns into it by word edits
     (insert, delete, replace) of at most ``1 - similarity`` of its ``words``,
     case and punctuation aside.  Clean, empty and null texts give no row."""
-    found = [docs.select("doc_id", F.explode(leaked_items(F.col("text"), index, similarity)).alias("leak"))
-             for index in item_indexes(benchmark)]
+    found = [docs.select("doc_id", F.explode(leaked_items(F.col("text"), index)).alias("leak"))
+             for index in item_indexes(benchmark, similarity)]
     if not found:
         return docs.select("doc_id", F.lit(0).cast("bigint").alias("item_id"), F.lit(0).alias("edits"),
                            F.lit(0).alias("words")).where("false")
@@ -262,6 +233,6 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The rows of ``docs`` in which no item is found; see :func:`find_leaks`."""
-    for index in item_indexes(benchmark):
-        docs = docs.where(F.size(leaked_items(F.col("text"), index, similarity)) == 0)
+    for index in item_indexes(benchmark, similarity):
+        docs = docs.where(F.size(leaked_items(F.col("text"), index)) == 0)
     return docs

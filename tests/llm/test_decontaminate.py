@@ -41,15 +41,16 @@ def test_edits_like_the_plain_table():
         assert least_edits(item, text)[0] == levenshtein_within(item, text)
 
 
-def test_finds_edited_items_and_nothing_else(spark):
+def test_finds_every_edited_item_and_nothing_else(spark):
+    """Items of made-up words, with up to a fifth of them edited."""
     draw = random.Random(2)
-    items = {i: words(draw, draw.choice([5, 8, 12, 25, 40, 55, 90])) for i in range(60)}
+    items = {i: words(draw, draw.choice([5, 8, 12, 15, 20, 25, 40, 44, 59, 90])) for i in range(60)}
     docs, expected = [], {}
     for i in range(400):
         text = words(draw, draw.randint(0, 200))
         if i % 2:
             item = draw.randrange(60)
-            leak = edited(draw, items[item], draw.choice([0, 0, 1, 2]) if len(items[item]) > 20 else 0)
+            leak = edited(draw, items[item], draw.randint(0, len(items[item]) // 5))
             at = draw.choice([0, len(text), draw.randint(0, len(text))])
             text[at:at] = [w.upper() + "," for w in leak]
         docs.append((i, " ".join(text)))
@@ -60,14 +61,22 @@ def test_finds_edited_items_and_nothing_else(spark):
     frame = spark.createDataFrame([*docs, (900, None), (901, "")], "doc_id bigint, text string")
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()], BENCHMARK)
     found = {(r["doc_id"], r["item_id"]): r["edits"] for r in find_leaks(frame, benchmark).collect()}
-    assert set(found) <= set(expected)
-    exact = {k for k, e in expected.items() if e == 0}
-    assert exact <= set(found)
-    assert len(found) >= 0.95 * len(expected)
+    assert found == expected and sum(5 * e == len(items[k]) for (_, k), e in expected.items()) > 5
     clean = {r["doc_id"] for r in without_leaks(frame, benchmark).collect()}
     assert clean == {i for i, _ in docs} - {i for i, _ in found} | {900, 901}
 
 
+def test_items_in_long_texts():
+    """Edited items of made-up words where the searched parts of a text meet, and a word said over and over."""
+    draw = random.Random(3)
+    items = {i: words(draw, 40) for i in range(3)} | {3: ["la"] * 15}
+    text = words(draw, 140_000) + ["la"] * 20_000
+    for i, at in enumerate([65_510, 65_530 + 65_536, 139_000]):
+        text[at:at] = edited(draw, items[i], 8)
+    index = decontaminate.ItemIndex({i: [w.encode() for w in item] for i, item in items.items()})
+    assert [x["item_id"] for x in decontaminate._leaks([" ".join(text)], index)[0]] == [0, 1, 2, 3]
+
+
 def test_several_passes_and_odd_items(spark):
     rows = [(1, "alpha beta gamma delta epsilon zeta"), (1, "alpha beta gamma delta epsilon zeta"), (2, None),
             (None, "one two three four five six"), (3, "too short"), (4, "Un deux trois quatre cinq: six!")]
