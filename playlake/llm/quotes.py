@@ -33,35 +33,43 @@ def _said(lines: Column, level: Column) -> Column:
     return F.array_join(F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["body"]), "\n")
 
 
+def _quotes(lines: Column) -> Column:
+    """The quoted passage of every level that occurs."""
+    levels = F.array_distinct(F.filter(F.transform(lines, lambda x: x["level"]), lambda n: n > 0))
+    return F.transform(levels, lambda n: F.struct(n.alias("level"), _said(lines, n).alias("text")))
+
+
 def link_quotes(messages: DataFrame) -> DataFrame:
     """Messages without quotes, each linked to the message it answers.
 
     Takes ``conv_id``, ``turn``, ``role``, ``text``.  Returns one row per
     input row: ``conv_id``, ``turn``, ``role``, ``text`` (own words only; null
     text: empty), ``quote_levels`` (deepest nesting), ``reply_to`` (turn of the
-    first message in the conversation, before this one, that said the
-    outermost quoted passage, whole or a line of it; the longest match
-    decides; null: none) and ``thread`` (the turn at the end of the chain of
+    first message in the conversation, before this one, that said a quoted
+    passage, whole or a line of it; the outermost quote level with a match
+    decides, in it the longest match; null: none) and ``thread`` (the turn at the end of the chain of
     replies, its own if it answers nothing).  Ordered by ``conv_id``,
     ``thread``, ``turn``, so that in every thread a message follows the one it
     answers.  Rows without ``conv_id`` or ``turn`` answer nothing.
     """
     lines = saved(messages.select("conv_id", "turn", "role", _split(F.coalesce("text", F.lit(""))).alias("lines"))
                   .select("conv_id", "turn", "role", F.btrim(_said(F.col("lines"), F.lit(0)), F.lit(" \t\r\n")).alias("own"),
-                          _said(F.col("lines"), F.lit(1)).alias("quoted"),
+                          _quotes(F.col("lines")).alias("quotes"),
                           F.array_max(F.transform("lines", lambda x: x["level"])).alias("quote_levels")))
 
-    def passages(column: str) -> DataFrame:
-        every = F.array_distinct(F.concat(F.array(column), F.split(column, "\n")))
-        return (lines.where(F.col(column) != "").select("conv_id", "turn", F.explode(every).alias("passage"))
-                .select("conv_id", "turn", _passage_hash(F.col("passage")).alias("digest"),
+    def passages(texts: DataFrame) -> DataFrame:
+        every = F.array_distinct(F.concat(F.array("text"), F.split("text", "\n")))
+        return (texts.where("text != ''").select("conv_id", "turn", "level", F.explode(every).alias("passage"))
+                .select("conv_id", "turn", "level", _passage_hash(F.col("passage")).alias("digest"),
                         F.length("passage").alias("n")).where("digest is not null"))
 
     # One row per passage and conversation, so a line said by thousands of
     # messages adds no pairs.
-    first = passages("own").groupBy("conv_id", "digest").agg(F.min("turn").alias("said"))
-    best = F.min(F.struct((-F.col("n")).alias("n"), F.col("said")))["said"]
-    replies = saved(passages("quoted").join(first, ["conv_id", "digest"]).where("said < turn")
+    own = lines.select("conv_id", "turn", F.lit(0).alias("level"), F.col("own").alias("text"))
+    quoted = lines.select("conv_id", "turn", F.explode("quotes").alias("quote")).select("conv_id", "turn", "quote.*")
+    first = passages(own).groupBy("conv_id", "digest").agg(F.min("turn").alias("said"))
+    best = F.min(F.struct(F.col("level"), (-F.col("n")).alias("n"), F.col("said")))["said"]
+    replies = saved(passages(quoted).join(first, ["conv_id", "digest"]).where("said < turn")
                     .groupBy("conv_id", "turn").agg(best.alias("reply_to")))
     threads = _roots(replies)
     return (lines.join(replies, ["conv_id", "turn"], "left").join(threads, ["conv_id", "turn"], "left")

@@ -22,6 +22,16 @@ def test_threads_are_rebuilt(spark):
         (1, 7, "What?", 1, None, 7), (2, 9, "Not this conversation.", 1, None, 9)]
 
 
+def test_deeper_quotes_link_where_outer_ones_match_nothing(spark):
+    """Made-up mails; the message between is missing or was changed."""
+    rows = [(1, 1, "a", "Shall we meet?"), (1, 2, "b", "Where is the key?"), (1, 4, "c", "> > Shall we meet?\nFine."),
+            (1, 5, "c", ">>> Where is the key?\n>> Shall we meet?\n> Never said.\nHere."),
+            (1, 6, "a", "> > Shall we meet?\n> Where is the key?\nNo idea.")]
+    assert link(spark, rows) == [
+        (1, 1, "Shall we meet?", 0, None, 1), (1, 4, "Fine.", 2, 1, 1), (1, 5, "Here.", 3, 1, 1),
+        (1, 2, "Where is the key?", 0, None, 2), (1, 6, "No idea.", 2, 2, 2)]
+
+
 def test_long_chains_and_odd_rows(spark):
     chain = [(1, i, None, f"> message {i - 1}\nmessage {i}") for i in range(40)]
     assert {r[-1] for r in link(spark, chain)} == {0}
