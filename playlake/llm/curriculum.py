@@ -53,11 +53,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
                 ramps: Sequence[tuple[float, float]] = ((1.4, 0.6), (1.0, 1.0), (0.6, 1.4)),
-                seed: int = 0) -> DataFrame:
+                seed: int = 0, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """How often and when training reads each document.
 
-    One row per row of ``docs`` (``doc_id``, ``source``, ``text``):
-    ``doc_id``, ``size`` (words; null text: 0), ``source_size``, ``target``
+    One row per row of ``docs`` (``doc_id``, ``source``, ``text``): its
+    ``keys``, ``size`` (words; null text: 0), ``source_size``, ``target``
     (words wanted from its source), ``copies``, ``taken`` (``copies * size``)
     and ``positions``, the moments in [0, 1) at which its copies are read.
 
@@ -71,9 +71,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     """
     if any(a <= 0 or b < 0 or abs(a + b - 2) > 1e-9 for a, b in ramps):
         raise ValueError("each ramp must start above 0 and average 1")
-    order = F.xxhash64(F.lit(seed), F.col("doc_id"))
+    # The text parts documents without an id or with the same one.
+    order = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
     sizes = saved(docs.select(
-        "doc_id", F.col("source").isNull().alias("no_source"), F.coalesce("source", F.lit("")).alias("source"),
+        F.struct(*keys).alias("keys"), F.col("source").isNull().alias("no_source"),
+        F.coalesce("source", F.lit("")).alias("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), order.alias("draw")))
     # Running sums over a source, however large: within slices of its seeded
     # order, then over the slices' totals.
@@ -84,7 +86,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     before = Window.partitionBy(*source).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = (sizes.groupBy(*source, "slice").agg(F.sum("size").alias("words"))
               .withColumn("skipped", F.coalesce(F.sum("words").over(before), F.lit(0))).drop("words"))
-    own = (Window.partitionBy(*source, "slice").orderBy("draw", "doc_id", "size")
+    own = (Window.partitionBy(*source, "slice").orderBy("draw", "keys", "size")
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     offset = F.col("skipped") + F.col("upto") - F.col("size")
     read = (sizes.withColumn("upto", F.sum("size").over(own))
@@ -98,14 +100,16 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: fl
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(0), F.col("copies") - 1)).otherwise(
         F.array().cast("array<int>"))
     return read.withColumn("copies", copies).select(
-        "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
+        "keys.*", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"),
         F.transform(numbers, moment).alias("positions"))
 
 
 def training_order(docs: DataFrame, **mix) -> DataFrame:
     """The documents in the order in which training reads them, repeats
-    included, with their ``position``; see :func:`mix_sources`.  ``doc_id``
-    must be unique in ``docs``."""
-    reads = mix_sources(docs, **mix).select("doc_id", F.explode("positions").alias("position"))
-    return docs.drop("position").join(reads, "doc_id").select(
-        *[c for c in docs.columns if c != "position"], "position").orderBy("position", "doc_id")
+    included, with their ``position``; see :func:`mix_sources`.  Every row is
+    read at its own positions, also if its ``doc_id`` is null or repeated."""
+    # Numbers given to rows hold only once they are written.
+    rows = saved(docs.drop("position").select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    reads = mix_sources(rows.select("doc.doc_id", "doc.source", "doc.text", "row"), keys=["row"], **mix)
+    return (rows.join(reads.select("row", F.explode("positions").alias("position")), "row")
+            .select("doc.*", "position").orderBy("position", "doc_id"))

@@ -56,6 +56,18 @@ def test_early_sources_come_early(spark):
     assert at == sorted(at) and 0 <= at[0] and at[-1] < 1 and mean("") < 0.45 and mean("a") > 0.55
 
 
+def test_every_row_has_its_own_positions(spark):
+    """Rows without an id or with a repeated one are read as often as planned."""
+    rows = [(None if i % 3 == 0 else 7 if i % 3 == 1 else i, f"text {i}", "ab"[i % 2], i) for i in range(90)]
+    docs = spark.createDataFrame(rows, DOCS)
+    planned = sum(r["copies"] for r in mix_sources(docs).collect())
+    out = training_order(docs).collect()
+    reads = [r["size"] for r in out]
+    assert len(out) == planned == 135 and set(reads) == set(range(90)) and max(map(reads.count, reads)) == 2
+    again = training_order(docs.repartition(5)).collect()
+    assert [(r["size"], r["position"]) for r in again] == [(r["size"], r["position"]) for r in out]
+
+
 def test_empty_and_wordless(spark):
     assert mix_sources(spark.createDataFrame([], DOCS)).count() == 0
     rows = [(1, None, None, 0), (2, " ", "a", 0), (2, " ", "a", 0)]
