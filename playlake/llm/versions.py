@@ -19,8 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-#: A paragraph here is a line, or a sentence of it, with the marks that end it.
-PARAGRAPH = re.compile(r"[^\n.!?]*[\n.!?]+\s*|[^\n.!?]+")
+#: Characters of any script, about one in thirty, after which a paragraph ends.
+CUTS = "bkv" + "".join(chr(c) for c in range(0x370, 0xD800) if c * 0x9E3779B1 >> 16 & 31 == 0)
+#: A paragraph here is a line, a sentence or a part of one, with the marks that
+#: end it.  What it holds decides where it ends, so short texts and those
+#: without full stops also share paragraphs with their edited versions.
+PARAGRAPH = re.compile(rf"(?=[\s\S])[^\n.!?{CUTS}]{{0,40}}[{CUTS}]?(?:[\n.!?]+\s*)?")
 HASHES = 3
 CELL = np.dtype([("count", "<i4"), ("key", "<u8"), ("check", "<u4")])
 
@@ -74,11 +78,15 @@ class Paragraphs:
 def _toggle(table: np.ndarray, owner: np.ndarray, keys: np.ndarray, signs) -> None:
     cells = table.shape[1] // HASHES
     flat = table.reshape(-1)
+    # Ufuncs are several times faster on columns of their own.
+    count, key, check = (flat[name].copy() for name in CELL.names)
+    checks, signs = _check(keys), np.broadcast_to(np.asarray(signs, np.int32), keys.shape)
     for h in range(HASHES):
         at = owner * table.shape[1] + h * cells + (_mix(keys, h + 1) % np.uint64(cells)).astype(np.int64)
-        np.add.at(flat["count"], at, signs)
-        np.bitwise_xor.at(flat["key"], at, keys)
-        np.bitwise_xor.at(flat["check"], at, _check(keys))
+        np.add.at(count, at, signs)
+        np.bitwise_xor.at(key, at, keys)
+        np.bitwise_xor.at(check, at, checks)
+    flat["count"], flat["key"], flat["check"] = count, key, check
 
 
 def sketch(paragraphs: Paragraphs, cells: int) -> np.ndarray:
@@ -108,7 +116,8 @@ def peel(left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
             break
         single = np.zeros(len(text), dtype=[("text", "i8"), ("key", "u8"), ("sign", "i4")])
         single["text"], single["key"], single["sign"] = text, left["key"][text, cell], left["count"][text, cell]
-        single = np.unique(single)
+        single = single[np.lexsort((single["sign"], single["key"], single["text"]))]
+        single = single[np.append(True, single[1:] != single[:-1])]
         _toggle(left, single["text"], single["key"], -single["sign"])
         found.append(single)
         if len(found) > 64 * left.shape[1]:

@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from playlake.llm.versions import Paragraphs, compare_versions, differences, peel, sketch, subtract
+from playlake.llm.versions import PARAGRAPH, Paragraphs, compare_versions, differences, peel, sketch, subtract
 
 
 def test_peeling_recovers_what_differs():
@@ -24,6 +24,16 @@ def test_equal_tables_leave_nothing():
     assert not len(text) and done.all() and np.bincount(a.owner, minlength=3).tolist() == [3, 0, 0]
 
 
+def test_texts_without_full_stops_share_what_is_kept():
+    """Made-up texts of one sentence, the second in a script without spaces."""
+    draw = random.Random(6)
+    for letters in ("abcdefghijklmnopqrstuvwxyz    ", [chr(c) for c in range(0x4E00, 0x5E00)]):
+        kept, old, new = ("".join(draw.choices(letters, k=300)) for _ in range(3))
+        a, b = Paragraphs.of([kept + old]), Paragraphs.of([kept + new])
+        assert "".join(PARAGRAPH.findall(kept)) == kept
+        assert 0.3 < 2 * len(np.intersect1d(a.digest, b.digest)) / (len(a.digest) + len(b.digest)) < 0.7
+
+
 def test_versions_side_by_side(spark):
     rows = [(1, "A b. C d. E f. G h.", "A b. C d. X. Y.", "k"), (2, None, "", "k"), (3, "Same.", "Same.", None),
             (4, "Word " * 50_000, None, "k")]
