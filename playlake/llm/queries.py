@@ -6,10 +6,12 @@ Each takes the session and the folder that holds the tables ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.llm import curriculum, decontaminate, language, quality, repeats, simhash, urls, warc
+from playlake.llm import bpe, curriculum, decontaminate, infill, language, quality, repeats, simhash, urls, warc
 from playlake.llm.labelled import is_held_out
 from playlake.session import work_dir
 from playlake.sources.tables import read_table
@@ -78,3 +80,24 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether the default list allows or blocks every page's URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return urls.judge_urls(read_table(spark, root, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def token_ids(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
+    """Tokens of every document, counted and hashed, and the hash of what they decode to.
+
+    ``ranks`` is a vocabulary file (default: the one for many languages in the
+    folder that the environment variable TOKENIZER_DIR names)."""
+    known = bpe.read_ranks(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    ids = read_table(spark, root, "documents").select("doc_id", bpe.encode_text(F.col("text"), known).alias("ids"))
+    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                      F.sha2("ids", 256).alias("ids_sha256"),
+                      F.sha2(bpe.decode_tokens(F.col("ids"), known), 256).alias("decoded_sha256"))
+
+
+def infilled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How every document is cut for filling in its middle, and hashes of the
+    rearranged text and of what it is restored to."""
+    cut = infill.fill_in_middle(read_table(spark, root, "documents").select("doc_id", "text"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("text")).alias("output_sha256"),
+                      digest(infill.restore(F.col("text"), F.col("form"))).alias("restored_sha256"))
