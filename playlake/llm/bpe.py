@@ -4,14 +4,16 @@ A text is split into words by a pattern.  Each word starts as single bytes;
 again and again the neighbours whose joint bytes have the lowest rank merge,
 the leftmost first.  Candidates wait in buckets, one per rank, under a
 hierarchy of bitmaps in which the next rank is found by its lowest set bits,
-so a word of a million bytes costs little more a byte than a short one.
+so a word of a million bytes costs little more a byte than a short one.  All
+new words of some texts share the buckets, as no merge crosses their borders.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
-from heapq import heappop, heappush
+import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,10 @@ from pyspark.sql import functions as F
 #: How the vocabularies of this family split text: contractions, then letters,
 #: digits or other marks with the space before them, then spaces.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a task remembers, and the longest of them.
-KNOWN_WORDS, KNOWN_LENGTH = 500_000, 64
+#: Words whose ids a worker remembers, and the longest of them.
+KNOWN_WORDS, KNOWN_LENGTH = 300_000, 64
+#: Words and characters handled at once.
+PART = 200_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -33,10 +37,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Places waiting by rank; the leftmost place of the lowest rank comes first.
+    """Places waiting by rank; the bucket of the lowest rank comes first.
 
-    A bit of ``levels[0]`` tells whether a rank's bucket holds anything, a bit
-    of every level above whether any of 64 bits below it is set."""
+    A bit of ``levels[0]`` tells whether a rank has a bucket, a bit of every
+    level above whether any of 64 bits below it is set."""
 
     def __init__(self, ranks: int) -> None:
         self.buckets: dict[int, list[int]] = {}
@@ -48,84 +52,157 @@ class RankQueue:
     def __bool__(self) -> bool:
         return self.levels[-1][0] != 0
 
-    def push(self, rank: int, place: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket:
-            heappush(bucket, place)
-            return
-        self.buckets[rank] = [place]
+    def push(self, rank: int, places: list[int]) -> None:
+        """Let places wait at a rank that has no bucket; later ones are added to ``buckets``."""
+        self.buckets[rank] = places
         for level in self.levels:
-            above, word = rank >> 6, level[rank >> 6]
-            level[above] = word | 1 << (rank & 63)
-            if word:
+            above, bits = rank >> 6, level[rank >> 6]
+            level[above] = bits | 1 << (rank & 63)
+            if bits:
                 break
             rank = above
 
-    def pop(self) -> tuple[int, int]:
+    def pop(self) -> tuple[int, list[int]]:
+        """The lowest rank and its places from left to right."""
         rank = 0
         for level in reversed(self.levels):
-            word = level[rank]
-            rank = rank << 6 | (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        place = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            at = rank
-            for level in self.levels:
-                level[at >> 6] ^= 1 << (at & 63)
-                if level[at >> 6]:
-                    break
-                at >>= 6
-        return rank, place
+            bits = level[rank]
+            rank = rank << 6 | (bits & -bits).bit_length() - 1
+        at = rank
+        for level in self.levels:
+            level[at >> 6] ^= 1 << (at & 63)
+            if level[at >> 6]:
+                break
+            at >>= 6
+        return rank, sorted(self.buckets.pop(rank))
 
 
-class Encoder(dict):
-    """Ids of words as little-endian unsigned 32-bit integers, found when first asked for."""
+class Encoder:
+    """Encodes texts, remembering words."""
 
-    def __init__(self, ranks: dict[bytes, int]) -> None:
-        super().__init__()
-        self.ranks = ranks
+    def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN) -> None:
+        self.ranks, self.pattern = ranks, regex.compile(pattern)
+        self.known: dict[str, bytes] = {}
+        self.single = np.array([ranks.get(bytes([b]), -1) for b in range(256)])
+        self.double = np.array([ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)])
         self.queue = RankQueue(max(ranks.values(), default=0) + 1)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.merge(word.encode("utf-8", "surrogatepass")), dtype="<u4").tobytes()
-        if len(word) <= KNOWN_LENGTH:
-            if len(self) >= KNOWN_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def merge(self, word: bytes) -> list[int]:
-        """Ids of one word's tokens."""
-        ranks, queue, n = self.ranks, self.queue, len(word)
-        if word in ranks:
-            return [ranks[word]]
-        # Tokens are a linked list of their first bytes.
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        joint = [ranks.get(word[i:i + 2], -1) for i in range(n - 1)] + [-1]
-        for place, rank in enumerate(joint):
-            if rank >= 0:
-                queue.push(rank, place)
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word's tokens, as little-endian unsigned 32-bit integers."""
+        data, get, queue = b"".join(words), self.ranks.get, self.queue
+        buckets, n = queue.buckets, len(data)
+        starts = np.cumsum([0, *map(len, words)])
+        codes = np.frombuffer(data, np.uint8).astype(np.int64)
+        # A token is known by its first byte: its id, where it ends, the first
+        # byte of the one before it (-1 at a word's start), and the rank of its
+        # bytes joined with the next token's.
+        ids = self.single[codes].tolist()
+        end, before = list(range(1, n + 1)), np.arange(-1, n)
+        before[starts] = -1
+        pairs = np.append(self.double[codes[:-1] << 8 | codes[1:]], -1) if n else codes
+        pairs[starts[1:] - 1] = -1
+        before, joint = before.tolist(), pairs.tolist()
+        order = np.argsort(pairs, kind="stable")
+        order = order[np.searchsorted(pairs[order], 0):]
+        cuts = np.flatnonzero(np.diff(pairs[order], prepend=-1)).tolist()
+        order = order.tolist()
+        for a, b in zip(cuts, [*cuts[1:], len(order)]):
+            queue.push(joint[order[a]], order[a:b])
         while queue:
-            rank, place = queue.pop()
-            if joint[place] != rank:
-                continue  # one of the two has merged with another since
-            gone = after[place]
-            joint[gone] = -1
-            after[place] = following = after[gone]
-            if following < n:
-                before[following] = place
-            for first in (before[place], place):
+            rank, places = queue.pop()
+            for at, place in enumerate(places, 1):
+                if joint[place] != rank:
+                    continue  # one of the two has merged with another since
+                gone = end[place]
+                end[place] = following = end[gone]
+                ids[place], ids[gone], joint[gone], joint[place] = rank, -1, -1, -1
+                lower = False
+                if before[following] >= 0:
+                    before[following] = place
+                    found = get(data[place:end[following]])
+                    if found is not None:
+                        joint[place] = found
+                        lower = found < rank
+                        if found in buckets:
+                            buckets[found].append(place)
+                        else:
+                            queue.push(found, [place])
+                first = before[place]
                 if first >= 0:
-                    second = after[first]
-                    rank = joint[first] = ranks.get(word[first:after[second]], -1) if second < n else -1
-                    if rank >= 0:
-                        queue.push(rank, first)
-        ids, place = [], 0
-        while place < n:
-            ids.append(ranks[word[place:after[place]]])
-            place = after[place]
-        return ids
+                    found = get(data[first:following])
+                    if found is None:
+                        joint[first] = -1
+                    else:
+                        joint[first] = found
+                        lower = lower or found < rank
+                        if found in buckets:
+                            buckets[found].append(first)
+                        else:
+                            queue.push(found, [first])
+                if lower:  # which goes before the other places
+                    if at < len(places):
+                        queue.push(rank, places[at:])
+                    break
+        tokens = np.array(ids, dtype=np.int64)
+        kept = np.flatnonzero(tokens >= 0)
+        out, cuts = tokens[kept].astype("<u4").tobytes(), (4 * np.searchsorted(kept, starts)).tolist()
+        return [out[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def learn(self, words: Iterable[str]) -> None:
+        new = []
+        for word in words:
+            data = word.encode("utf-8", "surrogatepass")
+            if data in self.ranks:
+                self.known[word] = self.ranks[data].to_bytes(4, "little")
+            else:
+                new.append((word, data))
+        self.known.update(zip([w for w, _ in new], self.merge([d for _, d in new])))
+
+    def split(self, text: str) -> Iterator[list[str]]:
+        """A text's words, in parts if it is long."""
+        if len(text) <= PART:
+            yield self.pattern.findall(text)
+        else:
+            yield from batched((m[0] for m in self.pattern.finditer(text)), PART)
+
+    def encode(self, texts: Iterable[str | None]) -> list[bytes]:
+        """Token ids of every text."""
+        out: list[list[bytes]] = []
+        waiting: list[tuple[int, list[str]]] = []
+
+        def finish() -> None:
+            words = set().union(*(w for _, w in waiting))
+            if len(self.known) + len(words) > KNOWN_WORDS:
+                self.known.clear()
+            self.learn(words - self.known.keys())
+            for i, found in waiting:
+                out[i].append(b"".join(map(self.known.__getitem__, found)))
+            for word in [w for w in words if len(w) > KNOWN_LENGTH]:
+                del self.known[word]
+            waiting.clear()
+
+        held = 0
+        for i, text in enumerate(texts):
+            out.append([])
+            for words in self.split(text or ""):
+                waiting.append((i, words))
+                held += len(words)
+                if held >= PART:
+                    finish()
+                    held = 0
+        finish()
+        return [b"".join(x) for x in out]
+
+
+#: The encoder that a Python worker keeps from task to task, by its vocabulary.
+ENCODERS: dict[str, Encoder] = {}
+
+
+def kept_encoder(name: str, ranks: dict[bytes, int], pattern: str) -> Encoder:
+    if name not in ENCODERS:
+        ENCODERS.clear()
+        ENCODERS[name] = Encoder(ranks, pattern)
+    return ENCODERS[name]
 
 
 def encode_text(text: Column, ranks: dict[bytes, int], pattern: str = PATTERN) -> Column:
@@ -135,12 +212,13 @@ def encode_text(text: Column, ranks: dict[bytes, int], pattern: str = PATTERN) -
     ordinary text.  Null and empty texts have no ids.  Memory grows with the
     longest single match, by about a hundred bytes a byte.  Which characters
     are letters or digits follows the Unicode version of the ``regex`` library."""
+    name = hashlib.sha256(repr((pattern, sorted(ranks.items()))).encode()).hexdigest()
+
     @F.arrow_udf("binary")
     def of(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        words, split = Encoder(ranks), regex.compile(pattern)
+        encoder = kept_encoder(name, ranks, pattern)
         for part in parts:
-            yield pa.array([b"".join([words[m[0]] for m in split.finditer(text.as_py() or "")]) for text in part],
-                           pa.binary())
+            yield pa.array(encoder.encode(x.as_py() for x in part), pa.binary())
 
     return of(text)
 
