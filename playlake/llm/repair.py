@@ -172,21 +172,20 @@ def edited(symbols: str, rows: np.ndarray, audit: str, state: int) -> tuple[list
 
 
 LEGAL = {"su", "ua", "au"}
-FOUND = "illegal bigint, cost bigint, audit string, edits array<struct<row: bigint, role: string>>"
-PATHS = "array<struct<start: int, end: int, cost: bigint, audit: string>>"
-
-
-def _breaks(initials: list[str]) -> int:
-    return sum(a + b not in LEGAL for a, b in zip(initials, initials[1:]))
+FAULTS = ("blank", "duplicate", "truncated")
+FOUND = ("blank bigint, duplicate bigint, truncated bigint, illegal bigint, turns bigint, first_turn bigint, "
+         "last_turn bigint, cost bigint, audit string, edits array<struct<row: bigint, role: string>>")
+OPEN = ("symbols string, copies array<int>, sides array<string>, "
+        "paths array<struct<start: int, end: int, cost: bigint, audit: string>>")
 
 
 def _stretches(batch: pa.RecordBatch) -> Iterator[dict]:
     """Runs of one conversation in a batch.  All but the first and last are
     whole and have their edits; those two have their matrix."""
-    conv, row, copies = (batch[c].to_pylist() for c in ("conv_id", "row", "copies"))
+    conv, row, turn, copies, fault, initial, symbol = (
+        batch[c].to_pylist() for c in ("conv_id", "row", "turn", "copies", "fault", "initial", "symbol"))
     cuts = [i for i in range(len(conv)) if i == 0 or conv[i] != conv[i - 1]] + [len(conv)]
-    symbols = [s + "d" * (n - 1) for s, n in zip(batch["symbol"].to_pylist(), copies)]
-    initials = batch["initial"].to_pylist()
+    symbols = [s + "d" * (n - 1) for s, n in zip(symbol, copies)]
     runs = ["".join(symbols[a:b]) for a, b in zip(cuts, cuts[1:])]
     short, rules = compress(runs)
     known = dict(MESSAGES)
@@ -194,8 +193,17 @@ def _stretches(batch: pa.RecordBatch) -> Iterator[dict]:
         known[rule] = times(known[a], known[b])
     solved: dict[str, tuple[int, str]] = {}
     for k, (a, b, run) in enumerate(zip(cuts, cuts[1:], runs)):
-        said = [x for i in range(a, b) for x in [initials[i]] * copies[i]]
-        out = {"conv_id": conv[a], "stretch": row[a], "illegal": _breaks(said)}
+        turns = [t for t in turn[a:b] if t is not None]
+        out = {"conv_id": conv[a], "stretch": row[a], "turns": len(set(turns)),
+               "first_turn": turns[0] if turns else None, "last_turn": turns[-1] if turns else None}
+        counts = dict.fromkeys(FAULTS, 0)
+        for f, n in zip(fault[a:b], copies[a:b]):
+            if f:
+                counts[f] += n if f != "truncated" else 1
+            if f not in ("blank", "duplicate"):
+                counts["duplicate"] += n - 1
+        illegal = sum(x + y not in LEGAL for x, y in zip(initial[a:b], initial[a + 1:b])) + sum(copies[a:b]) - (b - a)
+        out |= {**counts, "illegal": illegal}
         matrices = [known[s] for s in short[run]]
         if 0 < k < len(runs) - 1:
             if run not in solved:
@@ -206,14 +214,15 @@ def _stretches(batch: pa.RecordBatch) -> Iterator[dict]:
             whole = UNIT
             for m in matrices:
                 whole = times(whole, m)
-            out |= {"symbols": run, "copies": copies[a:b], "sides": [said[0], said[-1]], "paths": [
+            out |= {"symbols": run, "copies": copies[a:b], "sides": [initial[a], initial[b - 1]], "paths": [
                 {"start": i, "end": j, "cost": x[0], "audit": flat(x[1])}
                 for i, line in enumerate(whole) for j, x in enumerate(line) if x]}
         yield out
 
 
 def _join_stretches(part: pd.DataFrame) -> pd.DataFrame:
-    """One conversation's stretches with the edits that are cheapest for it as a whole."""
+    """One conversation's stretches with the edits that are cheapest for it as
+    a whole.  The first has its counts, cost and audit."""
     part = part.sort_values("stretch")
     matrices = []
     for paths in part["paths"]:
@@ -221,28 +230,34 @@ def _join_stretches(part: pd.DataFrame) -> pd.DataFrame:
         for x in paths:
             matrices[-1][x["start"]][x["end"]] = x["cost"], x["audit"]
     cost, audit = cheapest(UNIT[:1], matrices)
-    at, state, last, out = 0, 0, "", []
-    for i, r in enumerate(part.itertuples(index=False)):
+    rows = part.astype(object).where(part.notna(), None).to_dict("records")
+    total = {c: sum(r[c] for r in rows) for c in (*FAULTS, "illegal", "turns")} | {"cost": cost, "audit": audit}
+    total["illegal"] += sum(a["sides"][1] + b["sides"][0] not in LEGAL for a, b in zip(rows, rows[1:]))
+    dated = [r for r in rows if r["turns"]]
+    total["turns"] -= sum(a["last_turn"] == b["first_turn"] for a, b in zip(dated, dated[1:]))
+    total |= {"first_turn": dated[0]["first_turn"], "last_turn": dated[-1]["last_turn"]} if dated else {}
+    at, state, out = 0, 0, []
+    for i, r in enumerate(rows):
         to = at
-        for _ in r.symbols:
+        for _ in r["symbols"]:
             while audit[to] == "I":
                 to += 1
             to += 1
-        to = len(audit) if i == len(part) - 1 else to
-        rows = np.repeat(np.arange(r.stretch, r.stretch + len(r.copies)), r.copies)
-        edits, state = edited(r.symbols, rows, audit[at:to], state)
-        illegal = r.illegal + (i > 0 and last + r.sides[0] not in LEGAL)
-        out.append((r.conv_id, r.stretch, illegal, cost if i == 0 else 0, audit[at:to], edits))
-        at, last = to, r.sides[1]
-    return pd.DataFrame(out, columns=["conv_id", "stretch", "illegal", "cost", "audit", "edits"], dtype=object)
+        to = len(audit) if i == len(rows) - 1 else to
+        source = np.repeat(np.arange(r["stretch"], r["stretch"] + len(r["copies"])), r["copies"])
+        edits, state = edited(r["symbols"], source, audit[at:to], state)
+        out.append({"conv_id": r["conv_id"], "stretch": r["stretch"], "edits": edits} | (total if i == 0 else {}))
+        at = to
+    names = ["conv_id", "stretch", *[c.split()[0] for c in FOUND.split(", ")[:9]], "edits"]
+    return pd.DataFrame([[r.get(c) for c in names] for r in out], columns=names, dtype=object)
 
 
 def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Find and mend faults of conversations: one row per conversation, and the mended messages.
 
     Takes ``conv_id``, ``turn``, ``role``, ``text``; messages are read by turn
-    (null first; rows of one turn by role and a hash of the text).  Null roles
-    and texts are empty, and rows without ``conv_id`` are one conversation.
+    (null first; rows of one turn by role and a hash of role and text).  Null
+    roles and texts are empty, and rows without ``conv_id`` are one conversation.
 
     A message is at fault if it is blank, else if role and text were said
     before, else if it ends without ``.``, ``!`` or ``?``.  Proper roles are
@@ -260,15 +275,15 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``place``, which order a conversation's messages, ``role`` and ``text``.
     Memory holds about 20 bytes a message of the longest conversation.
     """
-    empty = lambda c: F.coalesce(c, F.lit("")).alias(c)
-    # Repeated rows travel as one with their number.
-    rows = turns.groupBy("conv_id", "turn", empty("role"), empty("text")).agg(F.count("*").cast("int").alias("copies"))
-    rows = rows.withColumn("digest", F.sha2(F.concat_ws("\0", "role", "text").cast("binary"), 256))
-    said = rows.groupBy("conv_id", "digest").agg(F.min(F.struct("turn"))["turn"].alias("turn"))
-    # Structs are equal where both have nulls.
-    key = F.struct("conv_id", "turn", "digest").alias("key")
-    first = said.select(key, F.lit(True).alias("new"))
-    rows = rows.withColumn("key", key).join(first, "key", "left").drop("key")
+    text, role = (F.coalesce(c, F.lit("")).alias(c) for c in ("text", "role"))
+    digest = F.sha2(F.concat_ws("\0", role, text).cast("binary"), 256).alias("digest")
+    # Repeated rows travel as one with their number.  Structs are equal where
+    # both have nulls.
+    rows = turns.select(F.struct("conv_id", "turn", digest).alias("key"), role, text).groupBy("key").agg(
+        F.first("role").alias("role"), F.first("text").alias("text"), F.count("*").cast("int").alias("copies"))
+    said = turns.select("conv_id", digest, "turn").groupBy("conv_id", "digest").agg(F.min(F.struct("turn"))["turn"].alias("turn"))
+    first = said.select(F.struct("conv_id", "turn", "digest").alias("key"), F.lit(True).alias("new"))
+    rows = rows.join(first, "key", "left").select("key.*", "role", "text", "copies", "new")
     last = F.right(F.rtrim("text", F.lit(SPACES)), F.lit(1))
     initial = F.substring("role", 1, 1)
     known = F.when(initial.isin("s", "u", "a"), initial).otherwise("x")
@@ -280,31 +295,22 @@ def repair_conversations(turns: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = saved(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
         "row", F.monotonically_increasing_id()))
 
+    kind = turns.schema["conv_id"].dataType.simpleString()
+    ddl = f"conv_id {kind}, stretch bigint, {FOUND}"
+    schema = to_arrow_schema(StructType.fromDDL(f"{ddl}, {OPEN}"))
+
     def solve(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts:
             if batch.num_rows:
                 yield pa.RecordBatch.from_pylist(list(_stretches(batch)), schema=schema)
 
-    kind = turns.schema["conv_id"].dataType.simpleString()
-    ddl = f"conv_id {kind}, stretch bigint, {FOUND}"
-    open_ddl = f"{ddl}, symbols string, copies array<int>, sides array<string>, paths {PATHS}"
-    schema = to_arrow_schema(StructType.fromDDL(open_ddl))
-    solved = saved(rows.select("conv_id", "row", "copies", "initial", "symbol").mapInArrow(solve, open_ddl))
-    whole = solved.where("paths is null").select("conv_id", "stretch", "illegal", "cost", "audit", "edits")
-    joined = solved.where("paths is not null").groupBy("conv_id").applyInPandas(_join_stretches, ddl)
-    solved = saved(whole.unionAll(joined))
-
-    times_found = lambda name, n: F.sum(F.when(F.col("fault") == name, n).otherwise(0)).alias(name)
-    again = F.when(F.coalesce("fault", F.lit("")).isin("blank", "duplicate"), 0).otherwise(F.col("copies") - 1)
-    faults = rows.groupBy("conv_id").agg(
-        F.coalesce(F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn"), F.lit(0)).cast("bigint").alias("gaps"),
-        times_found("blank", F.col("copies")), (times_found("duplicate", F.col("copies")) + F.sum(again)).alias("duplicate"),
-        times_found("truncated", F.lit(1)))
-    parts = F.array_sort(F.collect_list(F.struct("stretch", "audit")))
-    costs = solved.groupBy("conv_id").agg(F.sum("illegal").alias("illegal"), F.sum("cost").alias("cost"),
-                                          F.array_join(F.transform(parts, lambda x: x["audit"]), "").alias("audit"))
-    found = faults.join(costs.withColumnRenamed("conv_id", "conv"), F.col("conv_id").eqNullSafe(F.col("conv"))).drop("conv")
+    solved = saved(rows.select("conv_id", "row", F.col("turn").cast("bigint"), "copies", "fault", "initial", "symbol")
+                   .mapInArrow(solve, f"{ddl}, {OPEN}"))
+    whole = solved.where("paths is null").drop("symbols", "copies", "sides", "paths")
+    solved = saved(whole.unionAll(solved.where("paths is not null").groupBy("conv_id").applyInPandas(_join_stretches, ddl)))
 
+    gaps = F.coalesce(F.col("last_turn") - F.col("first_turn") + 1 - F.col("turns"), F.lit(0).cast("bigint")).alias("gaps")
+    found = solved.where("audit is not null").select("conv_id", gaps, *FAULTS, "illegal", "cost", "audit")
     edits = solved.select("conv_id", "stretch", F.posexplode("edits").alias("place", "edit")).select(
         "conv_id", "stretch", "place", "edit.row", F.col("edit.role").alias("new_role"))
     kept = edits.where("row is not null").join(rows.select("row", "role", "text"), "row").select(
