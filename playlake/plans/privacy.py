@@ -32,8 +32,10 @@ def erase_listeners(spark: SparkSession, root: str, ids: DataFrame | None = None
                 .select("listener_id").distinct())
     store = store or work_dir(spark, "stored-tables")
     for name, day in STORED.items():
-        if not path_exists(spark, f"{store}/{name}/_SUCCESS"):
-            write_parquet(tables.read_table(spark, root, name), f"{store}/{name}", mode="overwrite", partition_by=(day,))
+        # Replacing days leaves no mark of success, but a stopped copy leaves its temporary files.
+        if not path_exists(spark, f"{store}/{name}") or path_exists(spark, f"{store}/{name}/_temporary"):
+            write_parquet(tables.read_table(spark, root, name), f"{store}/{name}", mode="overwrite", partition_by=(day,),
+                          whole=True)
         schema = tables.read_table(spark, root, name).schema
         _erase(spark, f"{store}/{name}", f"{store}/_kept_{name}", schema, day, ids)
     return spark.read.schema(tables.SPIN_SCHEMA).parquet(f"{store}/spins").select(*tables.SPIN_COLUMNS)
@@ -42,22 +44,34 @@ def erase_listeners(spark: SparkSession, root: str, ids: DataFrame | None = None
 def _erase(spark: SparkSession, path: str, kept_path: str, schema, day: str, ids: DataFrame) -> None:
     """Rewrite the days of one table that hold rows of ``ids``.
 
-    The rows that stay are written beside the table first.  If a run stops
-    while it replaces the days, the next one starts by replacing them again.
+    The rows that stay are first written beside the table.  After a stop, what
+    stays of a day is worked out from the table again, so a day landed anew in
+    the meantime loses nothing; the copy serves only for days that the table
+    lacks because the run stopped while it replaced them.
     """
-    def replace_days() -> None:
-        write_parquet(spark.read.schema(schema).parquet(kept_path), path, mode="overwrite", partition_by=(day,))
+    def without_ids(rows: DataFrame) -> DataFrame:
+        return rows.join(ids, "listener_id", "left_anti").select(schema.names)
+
+    def replace_days(days: list, rows: DataFrame) -> None:
+        write_parquet(rows.where(F.col(day).isin(days)), path, mode="overwrite", partition_by=(day,))
 
-    if path_exists(spark, f"{kept_path}/_SUCCESS"):
-        replace_days()
     table = spark.read.schema(schema).parquet(path)
+    if path_exists(spark, f"{kept_path}/_SUCCESS"):
+        copy = spark.read.schema(schema).parquet(kept_path)
+        there = {r[day] for r in table.select(day).distinct().collect()}
+        lost = [r[day] for r in copy.select(day).distinct().collect() if r[day] not in there]
+        if lost:
+            replace_days(lost, without_ids(copy))
+            table = spark.read.schema(schema).parquet(path)
     hit = [r[day] for r in table.join(ids, "listener_id", "left_semi").select(day).distinct().collect()]
     if not hit:
+        if path_exists(spark, kept_path):
+            write_parquet(spark.createDataFrame([], schema), kept_path, mode="overwrite")
         return
-    kept = table.where(F.col(day).isin(hit)).join(ids, "listener_id", "left_anti").select(table.columns)
-    write_parquet(kept, kept_path, mode="overwrite")
-    replace_days()
-    left = {r[day] for r in spark.read.schema(schema).parquet(kept_path).select(day).distinct().collect()}
+    write_parquet(without_ids(table.where(F.col(day).isin(hit))), kept_path, mode="overwrite")
+    kept = spark.read.schema(schema).parquet(kept_path)
+    replace_days(hit, kept)
+    left = {r[day] for r in kept.select(day).distinct().collect()}
     for gone in sorted(set(hit) - left):
         write_parquet(table.drop(day).limit(0), f"{path}/{day}={gone.isoformat()}", mode="overwrite")
     # Nothing is left to replace.

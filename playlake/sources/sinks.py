@@ -20,12 +20,13 @@ CONCAT_CAPABILITY = "fs.capability.paths.concat"
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "error",
-                  partition_by: Sequence[str] = ()) -> None:
+                  partition_by: Sequence[str] = (), whole: bool = False) -> None:
     """Write Snappy Parquet.  With ``partition_by`` and mode ``overwrite`` only
-    the partitions present in ``df`` are replaced (dynamic overwrite)."""
+    the partitions present in ``df`` are replaced (dynamic overwrite), unless
+    ``whole`` asks for the whole table."""
     writer = df.write.mode(mode).option("compression", "snappy")
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static" if whole else "dynamic")
     writer.parquet(path)
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import re
 
 import pytest
@@ -127,6 +128,31 @@ def test_stopped_erasure_goes_on(spark, scratch, monkeypatch):
     assert as_set(privacy.erase_listeners(spark, scratch, store=store)) == as_set(spins_df(spark, [spin(1), spin(None)]))
 
 
+@pytest.mark.parametrize("emptied", [False, True])
+def test_day_landed_again_after_a_stopped_erasure(spark, scratch, monkeypatch, emptied):
+    """Also if the stopped run had already emptied the other day."""
+    store = f"{scratch}/store"
+    save(spark, scratch, [spin(1), spin(2), spin(1, day=D9), spin(2, day=D9)], [listener(1, day=D9), listener(2, day=D)])
+    write, calls = privacy.write_parquet, []
+
+    def stop_in_replace(df, path, **options):
+        calls.append(path)
+        if calls.count(f"{store}/spins") == 2:
+            raise RuntimeError("stopped")
+        write(df, path, **options)
+
+    monkeypatch.setattr(privacy, "write_parquet", stop_in_replace)
+    with pytest.raises(RuntimeError):
+        privacy.erase_listeners(spark, scratch, store=store)
+    monkeypatch.setattr(privacy, "write_parquet", write)
+    if emptied:
+        shutil.rmtree(f"{store}/spins/batch_day={D9}")
+    again = [spin(1), spin(2), spin(4), spin(5)]
+    write(spins_df(spark, again), f"{store}/spins", mode="overwrite", partition_by=("batch_day",))
+    left = privacy.erase_listeners(spark, scratch, store=store)
+    assert as_set(left) == as_set(spins_df(spark, [spin(1), spin(4), spin(5), spin(1, day=D9)]))
+
+
 def test_folder_of_tsv_files(spark, scratch):
     """Made-up landed files with a short line, quotes and carriage returns."""
     os.makedirs(f"{scratch}/in/a")
