@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playlake.operators import activity as ops
+from playlake.operators import concurrent
 from playlake.plans.sqltext import VALID_PLAYS, canonical_source, utc_date, utc_hour
 from playlake.sources import tables
 
@@ -243,3 +244,18 @@ r AS (SELECT *, row_number() OVER (PARTITION BY track_id ORDER BY times DESC, ne
              sum(times) OVER (PARTITION BY track_id) AS total FROM p)
 SELECT track_id, CAST(rk AS INTEGER) AS rank, next_track_id, times, times / total AS share FROM r WHERE rk <= 10
 """
+
+
+def peak_listening(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC date, the most listeners who listened at the same moment, and when."""
+    return concurrent.peak_listening(tables.spins(spark, root))
+
+
+PEAK_LISTENING_SQL = """
+WITH plays AS (SELECT DISTINCT listener_id, epoch_us(date_time) AS s, epoch_us(date_time) + elapsed_seconds * 1000000 AS e
+               FROM spins WHERE listener_id IS NOT NULL AND elapsed_seconds BETWEEN 1 AND 3600),
+moments AS (SELECT s AS t FROM plays UNION SELECT s - s % 86400000000 FROM plays),
+counts AS (SELECT t, count(DISTINCT listener_id) AS n FROM moments JOIN plays ON s <= t AND e > t GROUP BY t),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY t // 86400000000 ORDER BY n DESC, t) AS rk FROM counts)
+SELECT CAST(make_timestamp(t) AS DATE) AS day, n AS listeners, make_timestamp(t) AS peak_start FROM ranked WHERE rk = 1
+"""
