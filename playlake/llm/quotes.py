@@ -8,11 +8,13 @@ Only built-in functions run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlake.session import saved
 
+#: Turns searched together for who said something last.
+BLOCK = 1000
 MARKS = r"\A[ \t]*((?:>[ \t]?)+)"
 
 
@@ -45,9 +47,9 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     Takes ``conv_id``, ``turn``, ``role``, ``text``.  Returns one row per
     input row: ``conv_id``, ``turn``, ``role``, ``text`` (own words only; null
     text: empty), ``quote_levels`` (deepest nesting), ``reply_to`` (turn of the
-    first message in the conversation, before this one, that said a quoted
+    last message in the conversation, before this one, that said a quoted
     passage, whole or a line of it; the outermost quote level with a match
-    decides, in it the longest match; null: none) and ``thread`` (the turn at the end of the chain of
+    decides, in it the longest match, then the latest; null: none) and ``thread`` (the turn at the end of the chain of
     replies, its own if it answers nothing).  Ordered by ``conv_id``,
     ``thread``, ``turn``, so that in every thread a message follows the one it
     answers.  Rows without ``conv_id`` or ``turn`` answer nothing.
@@ -63,14 +65,10 @@ def link_quotes(messages: DataFrame) -> DataFrame:
                 .select("conv_id", "turn", "level", _passage_hash(F.col("passage")).alias("digest"),
                         F.length("passage").alias("n")).where("digest is not null"))
 
-    # One row per passage and conversation, so a line said by thousands of
-    # messages adds no pairs.
     own = lines.select("conv_id", "turn", F.lit(0).alias("level"), F.col("own").alias("text"))
     quoted = lines.select("conv_id", "turn", F.explode("quotes").alias("quote")).select("conv_id", "turn", "quote.*")
-    first = passages(own).groupBy("conv_id", "digest").agg(F.min("turn").alias("said"))
-    best = F.min(F.struct(F.col("level"), (-F.col("n")).alias("n"), F.col("said")))["said"]
-    replies = saved(passages(quoted).join(first, ["conv_id", "digest"]).where("said < turn")
-                    .groupBy("conv_id", "turn").agg(best.alias("reply_to")))
+    best = F.min(F.struct(F.col("level"), (-F.col("n")).alias("n"), (-F.col("said")).alias("said")))["said"]
+    replies = saved(_last_said(passages(own), passages(quoted)).groupBy("conv_id", "turn").agg((-best).alias("reply_to")))
     threads = _roots(replies)
     return (lines.join(replies, ["conv_id", "turn"], "left").join(threads, ["conv_id", "turn"], "left")
             .select("conv_id", "turn", "role", F.col("own").alias("text"), "quote_levels", "reply_to",
@@ -78,6 +76,26 @@ def link_quotes(messages: DataFrame) -> DataFrame:
             .orderBy("conv_id", "thread", "turn"))
 
 
+def _last_said(own: DataFrame, quoted: DataFrame) -> DataFrame:
+    """``quoted`` passages with the last turn before them, ``said``, that has the passage.
+
+    Turns are searched in blocks, and what earlier blocks said last is carried
+    over, so a line that every message says is ordered block by block."""
+    key, block = ["conv_id", "digest"], F.floor(F.col("turn") / BLOCK).alias("block")
+    said = own.select(*key, "turn", block, F.lit(None).cast("int").alias("level"), F.lit(None).cast("int").alias("n"),
+                      F.col("turn").alias("said")).where("conv_id is not null and turn is not null").distinct()
+    asked = quoted.select(*key, "turn", block, "level", "n", F.lit(None).cast("bigint").alias("said"))
+    asked = asked.where("conv_id is not null and turn is not null")
+    latest = lambda order: F.max("said").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = said.unionAll(asked)
+    blocks = rows.groupBy(*key, "block").agg(F.max("said").alias("said"))
+    carried = blocks.select(*key, "block", latest(Window.partitionBy(*key).orderBy("block")).alias("carried"))
+    # A turn's quotes come before what it says itself.
+    within = rows.withColumn("within", latest(Window.partitionBy(*key, "block").orderBy("turn", F.asc_nulls_first("said"))))
+    return within.where("level is not null").join(carried, [*key, "block"]).select(
+        "conv_id", "turn", "level", "n", F.coalesce("within", "carried").alias("said")).where("said is not null")
+
+
 def _roots(replies: DataFrame) -> DataFrame:
     """The first turn of every reply's chain.  Each round doubles the length
     of the chains that are followed and sets aside those that have ended."""

@@ -1,3 +1,8 @@
+import random
+
+import pytest
+
+from playlake.llm import quotes
 from playlake.llm.quotes import link_quotes
 
 MESSAGES = "conv_id bigint, turn bigint, role string, text string, thread string"
@@ -32,6 +37,27 @@ def test_deeper_quotes_link_where_outer_ones_match_nothing(spark):
         (1, 2, "Where is the key?", 0, None, 2), (1, 6, "No idea.", 2, 2, 2)]
 
 
+@pytest.mark.parametrize("block", [3, 1000])
+def test_repeated_answers_like_a_search(spark, monkeypatch, block):
+    """Made-up talks of few different answers, each quoting one or two of them."""
+    monkeypatch.setattr(quotes, "BLOCK", block)
+    draw, rows = random.Random(block), []
+    said = ["Yes.", "No.", "Maybe so.", "Why?"]
+    for conv in range(12):
+        for turn in range(draw.randint(1, 30)):
+            asked = [(level, draw.choice(said)) for level in (2, 1) if draw.random() < 0.6]
+            rows.append((conv, turn, "a", "\n".join([*(f"{'> ' * n}{t}" for n, t in asked), draw.choice(said)])))
+    expected = {}
+    for conv, turn, _, text in rows:
+        expected[conv, turn] = None
+        for marks in ("> ", "> > "):
+            for t in [x[len(marks):] for x in text.split("\n") if x.startswith(marks) and x[len(marks)] != ">"]:
+                before = [r[1] for r in rows if r[0] == conv and r[1] < turn and r[3].split("\n")[-1] == t]
+                if before and expected[conv, turn] is None:
+                    expected[conv, turn] = max(before)
+    assert {(r[0], r[1]): r[4] for r in link(spark, rows)} == expected
+
+
 def test_long_chains_and_odd_rows(spark):
     chain = [(1, i, None, f"> message {i - 1}\nmessage {i}") for i in range(40)]
     assert {r[-1] for r in link(spark, chain)} == {0}
