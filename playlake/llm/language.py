@@ -7,6 +7,7 @@ A suffix automaton of the sample finds the phrases in one pass.
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -128,12 +129,18 @@ def train_languages(docs: DataFrame, characters: int = 40_000, per_language: int
     """A sample of every language in ``docs`` (``doc_id``, ``text``, ``label``).
 
     It holds up to ``characters`` characters from up to ``per_language``
-    documents, an equal share of each document's start, so that no single one
-    fills it."""
+    documents, an equal share of each, so that no single one fills it.  A
+    checksum of the text says where in it the share begins, as many documents
+    may start with the same header or menu."""
     by: dict[str, list[str]] = {}
     for label, text in labelled_texts(docs, labelled_ids(docs), per_language):
         by.setdefault(label, []).append(text)
-    return tuple((label, "\n".join(t[:max(1, characters // len(texts))] for t in texts))
+
+    def share(text: str, n: int) -> str:
+        at = zlib.crc32(text.encode("utf-8", "surrogatepass")) % (max(0, len(text) - n) + 1)
+        return text[at:at + n]
+
+    return tuple((label, "\n".join(share(t, max(1, characters // len(texts))) for t in texts))
                  for label, texts in sorted(by.items()))
 
 
