@@ -27,10 +27,12 @@ WINDOW, EVERY = 10, 5
 #: leave whole, so surely.
 SHORT = 15
 #: Places of a walk that one sample reads, and samples from one walk.
-PLACES, PER_WALK = 3, 4
+PLACES, PER_WALK = 4, 2
+#: Words walked through at once, few enough for the processor's caches.
+SPAN = 1 << 14
 #: How likely one sample finds an item of 15 words or more with a fifth of them
 #: edited, at least; measured on made-up items.
-FOUND_BY_ONE = 0.35
+FOUND_BY_ONE = 0.4
 #: Items looked for in one pass; more are searched in several.
 ITEMS_PER_PASS = 50_000
 
@@ -114,15 +116,18 @@ def window_keys(words: np.ndarray, size: int, samples: int) -> Iterator[tuple[in
         read_at = [draw.integers(cuts[:-1], cuts[1:]) for _ in range(PER_WALK)][:samples - first]
         pace, place = _mix(padded + np.uint64(first + 1)), start.copy()
         keys = [np.full(n, k + 1, dtype=np.uint64) for k in range(len(read_at))]
-        for step in range(steps):
+        for step in range(max(map(max, read_at)) + 1):
             wanted = [k for k, at in enumerate(read_at) if step in at]
             if wanted:
-                seen = padded[place] * (place - start < size)
+                seen = padded[place]
+                if step >= size:
+                    seen *= place - start < size
                 for k in wanted:
-                    keys[k] = (keys[k] ^ seen) * np.uint64(BASE) + (keys[k] >> np.uint64(31))
-            place += ((pace >> np.uint64(step)) & np.uint64(1)).astype(np.int64)[place]
+                    keys[k] *= np.uint64(BASE)
+                    keys[k] += seen
+            place += (pace[place] >> np.uint64(step) & np.uint64(1)).view(np.int64)
         for k, key in enumerate(keys):
-            yield first + k, _mix(key)
+            yield first + k, key
 
 
 def least_edits(item: list[bytes], text: list[bytes]) -> tuple[int, int]:
@@ -180,8 +185,8 @@ class ItemIndex:
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Items, where a window like one of theirs starts and its offset in the item."""
-        for at in range(0, len(words), 1 << 16):
-            own = min(1 << 16, len(words) - at)
+        for at in range(0, len(words), SPAN):
+            own = min(SPAN, len(words) - at)
             for size in {size for size, _ in self.tables}:
                 for sample, keys in window_keys(words[at:at + own + 2 * size], size, self.samples(size)):
                     seen, (known, items, offsets) = self.seen[size, sample], self.tables[size, sample]
