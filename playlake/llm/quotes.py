@@ -21,7 +21,7 @@ MARKS = r"\A[ \t]*((?:>[ \t]?)+)"
 def _passage_hash(text: Column) -> Column:
     """Equal for passages that differ only in case and spacing; null if blank."""
     plain = F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
-    return F.when(plain != "", F.sha2(plain, 256))
+    return F.when(plain != "", F.xxhash64(plain))
 
 
 def _split(text: Column) -> Column:
@@ -87,7 +87,7 @@ def _last_said(own: DataFrame, quoted: DataFrame) -> DataFrame:
     asked = quoted.select(*key, "turn", block, "level", "n", F.lit(None).cast("bigint").alias("said"))
     asked = asked.where("conv_id is not null and turn is not null")
     latest = lambda order: F.max("said").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    rows = said.unionAll(asked)
+    rows = saved(said.unionAll(asked))
     blocks = rows.groupBy(*key, "block").agg(F.max("said").alias("said"))
     carried = blocks.select(*key, "block", latest(Window.partitionBy(*key).orderBy("block")).alias("carried"))
     # A turn's quotes come before what it says itself.
