@@ -49,13 +49,16 @@ class Paragraphs:
     texts: int
 
     @classmethod
-    def of(cls, texts: Sequence[str | None]) -> "Paragraphs":
-        digest, sizes = [], []
+    def of(cls, texts: Sequence[str | None], known: dict[str, np.ndarray] | None = None) -> "Paragraphs":
+        """``known`` holds the digests of texts seen before and gets those of new ones."""
+        known, found = {} if known is None else known, []
         for text in texts:
-            found = PARAGRAPH.findall(text or "")
-            sizes.append(len(found))
-            digest.extend(xxhash.xxh64_intdigest(p.encode("utf-8", "surrogatepass")) for p in found)
-        owner, digest = np.repeat(np.arange(len(texts)), sizes), np.array(digest, dtype=np.uint64)
+            text = text or ""
+            if text not in known:
+                pieces = PARAGRAPH.findall(text)
+                known[text] = np.fromiter(map(xxhash.xxh64_intdigest, pieces), np.uint64, len(pieces))
+            found.append(known[text])
+        owner, digest = np.repeat(np.arange(len(texts)), [len(d) for d in found]), np.concatenate([*found, np.zeros(0, np.uint64)])
         order = np.lexsort((digest, owner))
         owner, digest = owner[order], digest[order]
         new = np.ones(len(digest), dtype=bool)
@@ -129,7 +132,7 @@ def peel(left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 def differences(old: Paragraphs, new: Paragraphs, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, digest and sign of every paragraph that only one version has.
 
-    Texts whose tables can't be peeled are sketched again at twice the size,
+    Texts whose tables can't be peeled are sketched again at four times the size,
     from their paragraphs, until all are resolved.
     """
     open_texts, found = np.arange(old.texts), []
@@ -138,7 +141,7 @@ def differences(old: Paragraphs, new: Paragraphs, cells: int) -> tuple[np.ndarra
         kept = done[text]
         found.append((open_texts[text[kept]], key[kept], sign[kept]))
         again = np.nonzero(~done)[0]
-        old, new, open_texts, cells = old.only(again), new.only(again), open_texts[again], cells * 2
+        old, new, open_texts, cells = old.only(again), new.only(again), open_texts[again], cells * 4
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int),) * 3
 
 
@@ -171,10 +174,11 @@ def compare_versions(versions: DataFrame, text: str, others: Sequence[str], cell
         for whole in parts:
             for at in range(0, whole.num_rows, rows):
                 part = whole.slice(at, rows)
-                own = Paragraphs.of(part[text].to_pylist())
+                known: dict[str, np.ndarray] = {}  # a text may also be another row's version
+                own = Paragraphs.of(part[text].to_pylist(), known)
                 out = [_print(sketch(own, cells))]
                 for name in others:
-                    other = Paragraphs.of(part[name].to_pylist())
+                    other = Paragraphs.of(part[name].to_pylist(), known)
                     number, _, sign = differences(own, other, cells)
                     removed, added = (np.bincount(number[sign == s], minlength=part.num_rows) for s in (1, -1))
                     total = own.counts() + other.counts()
