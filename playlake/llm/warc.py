@@ -22,6 +22,8 @@ from playlake.session import saved
 
 ENTRY = ("urlkey string, captured string, page_id bigint, payload_bytes bigint, payload_digest string, "
          "record_type string, refers_to bigint, archive string, offset bigint, run bigint, place int")
+#: Size at which an archive ends; readers take an archive as one value.
+ARCHIVE_BYTES = 64 << 20
 
 
 def plan_records(pages: DataFrame, least_bytes: int = 100) -> DataFrame:
@@ -70,19 +72,31 @@ def _member(record: bytes) -> bytes:
     return (made if made[-1] == 0 else made + gzip.compress(b"", mtime=0))[:-1]
 
 
-def write_archives(records: DataFrame, path: str, captured: str = "1970-01-01T00:00:00Z") -> None:
+def write_archives(records: DataFrame, path: str, captured: str = "1970-01-01T00:00:00Z",
+                   archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write planned records as WARC 1.1 files, one gzip member a record.
 
-    ``captured`` is the UTC time of the crawl.  Spark's text writer puts the
-    records into files of the target file system one after another."""
-    @F.pandas_udf("binary")
-    def members(part: pd.DataFrame) -> pd.Series:
-        return pd.Series([_member(_record(*row, captured)) for row in part.itertuples(index=False)], dtype=object)
-
-    number = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
-    row = F.struct(number("page_id"), "url", "html", "payload_bytes", "payload_digest", "record_type", number("refers_to"))
-    records.select(members(row).cast("string").alias("value")).write.option("lineSep", "\0").option(
-        "maxRecordsPerFile", 20_000).text(path)
+    ``captured`` is the UTC time of the crawl.  A file ends with the record
+    that takes it past ``archive_bytes``, so it is only much larger if one
+    record is.  Spark's text writer puts the records into files of the target
+    file system one after another."""
+    def members(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        number, size = 0, 0
+        for part in parts:
+            made = []
+            for row in part.itertuples(index=False):
+                member = _member(_record(*row, captured))
+                made.append((number, member))
+                size += len(member) + 1
+                if size >= archive_bytes:
+                    number, size = number + 1, 0
+            yield pd.DataFrame(made, columns=["number", "value"])
+
+    text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    rows = records.select(text("page_id"), "url", "html", "payload_bytes", "payload_digest", "record_type",
+                          text("refers_to"))
+    rows.mapInPandas(members, "number int, value binary").select("number", F.col("value").cast("string")).write.option(
+        "lineSep", "\0").partitionBy("number").text(path)
 
 
 def parse_archive(data: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
@@ -119,6 +133,7 @@ def _page_id(record_id: str) -> int | None:
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Index entries of all records, each archive a run sorted by key and time.
 
+    A task holds an archive's compressed bytes and unpacks one record at a time.
     Payload sizes and digests are computed from what the archive holds; a
     revisit has those that its record states."""
     def entries(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,7 +153,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     rows.append((url_key(fields["WARC-Target-URI"]), fields["WARC-Date"], page, size, digest, kind,
                                  refers, name, offset))
                 rows.sort(key=lambda r: (*r[:2], r[2] is not None, r[2] or 0))
-                run = zlib.crc32(name.encode())
+                run = int.from_bytes(hashlib.sha256(name.encode()).digest()[:8], "big", signed=True)
                 yield pd.DataFrame([(*r, run, i) for i, r in enumerate(rows)], columns=names, dtype=object)
 
     found = saved(spark.read.format("binaryFile").load(path).select("path", "content").mapInPandas(entries, ENTRY))

@@ -1,5 +1,7 @@
+import glob
 import gzip
 import hashlib
+import os
 import random
 
 import pytest
@@ -35,6 +37,19 @@ def test_no_pages(spark, scratch):
     assert warc.merge_index(warc.read_archives(spark, f"{scratch}/none")).count() == 0
 
 
+def test_archives_end_by_size(spark, scratch):
+    """Made-up pages that do not compress, one larger than an archive."""
+    draw = random.Random(3)
+    rows = [(i, "http://b.org/", draw.randbytes(200_000 if i == 7 else 5_000).hex()) for i in range(60)]
+    records = warc.plan_records(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
+    warc.write_archives(records.coalesce(1), f"{scratch}/archives", archive_bytes=50_000)
+    out = warc.read_archives(spark, f"{scratch}/archives")
+    assert sorted(r["page_id"] for r in out.collect()) == list(range(60))
+    sizes = {f: os.path.getsize(f) for f in glob.glob(f"{scratch}/archives/*/part-*")}
+    big = [r["archive"].removeprefix("file:") for r in out.where("page_id = 7").collect()]
+    assert len(sizes) > 5 and all(n < 57_000 for f, n in sizes.items() if f not in big)
+
+
 def test_cut_archive_is_an_error():
     with pytest.raises(ValueError, match="ends within"):
         list(warc.parse_archive(gzip.compress(b"WARC/1.1\r\n")[:-4]))
