@@ -3,7 +3,8 @@
 Good texts stay, near duplicates and repeated passages go, then documents that
 hold benchmark items, and what is left is put in training order by source.
 Every stage takes and returns documents; ``run`` writes each stage's result to
-the shared folder and starts the next one from there.
+the shared folder, starts the next one from there and removes what that one
+has read.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlake.llm import curriculum, decontaminate, quality, repeats, simhash
-from playlake.session import work_dir
+from playlake.session import remove_folder, work_dir
 from playlake.sources.tables import read_table
 
 
@@ -53,8 +54,11 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``root``."""
-    docs, folder = read_table(spark, root, "documents"), work_dir(spark, "corpus")
+    docs, folder, done = read_table(spark, root, "documents"), work_dir(spark, "corpus"), None
     for name, stage in STAGES:
         stage(spark, docs, root).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
+        if done:
+            remove_folder(spark, done)
+        done = f"{folder}/{name}"
     return docs
