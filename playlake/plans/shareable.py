@@ -4,9 +4,11 @@ and code-quality views of the log."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playlake.operators import anonymize as ops
-from playlake.operators.core import enrich
+from playlake.operators.core import enrich, snapshot_rows
+from playlake.operators.groups import publish_groups
 from playlake.operators.quality import check_join
 from playlake.session import work_dir
 from playlake.sources import tables
@@ -114,3 +116,18 @@ def shareable_dataset(spark: SparkSession, root: str, out: str | None = None) ->
     if check["orphaned"] != 0:
         raise ValueError(f"{check['orphaned']} shareable plays find no listener")
     return enrich(spins, listeners)
+
+
+def listeners_in_groups(spark: SparkSession, root: str, least: int = 10) -> DataFrame:
+    """Listeners of the latest snapshot, none of whom stands out by attributes.
+
+    Everyone gets the values of a group of at least ``least`` listeners: the
+    ages, genders, subscription types and countries in it and its first and
+    last zip code.  A listener with differing rows counts with the first of them.
+    """
+    rows = snapshot_rows(tables.listeners(spark, root))
+    first = rows.groupBy("listener_id").agg(F.min(F.struct(*tables.LISTENER_ATTRIBUTES)).alias("first"))
+    return publish_groups(
+        first.select("listener_id", "first.*"),
+        {"age": "ages", "gender": "genders", "subscription_type": "subscription_types", "country": "countries"},
+        {"zipcode": ("zip_from", "zip_to")}, "listener_id", least)
