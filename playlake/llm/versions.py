@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,24 +79,33 @@ class Paragraphs:
         return Paragraphs(number[self.owner[held]], self.digest[held], len(chosen))
 
 
-def _toggle(table: np.ndarray, owner: np.ndarray, keys: np.ndarray, signs) -> None:
-    cells = table.shape[1] // HASHES
-    flat = table.reshape(-1)
-    # Ufuncs are several times faster on columns of their own.
-    count, key, check = (flat[name].copy() for name in CELL.names)
+def _toggle(columns: Sequence[np.ndarray], width: int, owner: np.ndarray, keys: np.ndarray, signs) -> np.ndarray:
+    """Add digests to, or take them from, the cells of their texts' tables,
+    which lie one after another, ``width`` cells each.  Returns the cells."""
+    count, key, check = columns
     checks, signs = _check(keys), np.broadcast_to(np.asarray(signs, np.int32), keys.shape)
+    cells, touched = width // HASHES, []
     for h in range(HASHES):
-        at = owner * table.shape[1] + h * cells + (_mix(keys, h + 1) % np.uint64(cells)).astype(np.int64)
+        at = owner * width + h * cells + (_mix(keys, h + 1) % np.uint64(cells)).astype(np.int64)
         np.add.at(count, at, signs)
         np.bitwise_xor.at(key, at, keys)
         np.bitwise_xor.at(check, at, checks)
-    flat["count"], flat["key"], flat["check"] = count, key, check
+        touched.append(at)
+    return np.concatenate(touched)
+
+
+def _columns(table: np.ndarray) -> list[np.ndarray]:
+    """Copies of a table's fields; ufuncs are several times faster on those."""
+    return [table.reshape(-1)[name].copy() for name in CELL.names]
 
 
 def sketch(paragraphs: Paragraphs, cells: int) -> np.ndarray:
     """A table of ``cells`` cells (a multiple of three) for every text."""
     table = np.zeros((paragraphs.texts, cells), dtype=CELL)
-    _toggle(table, paragraphs.owner, paragraphs.digest, np.int32(1))
+    columns = _columns(table)
+    _toggle(columns, cells, paragraphs.owner, paragraphs.digest, np.int32(1))
+    for name, values in zip(CELL.names, columns):
+        table.reshape(-1)[name] = values
     return table
 
 
@@ -112,36 +122,53 @@ def peel(left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     Returns the text, digest and sign (1: old only, -1: new only) of each, and
     which texts were resolved in full.
     """
-    left, found = left.copy(), []
+    width, columns, found = left.shape[1], _columns(left), []
+    count, key, check = columns
+    cells = np.arange(left.size)
     while True:
-        text, cell = np.nonzero((np.abs(left["count"]) == 1) & (left["check"] == _check(left["key"])))
-        if not len(text):
+        cells = cells[np.abs(count[cells]) == 1]
+        cells = cells[check[cells] == _check(key[cells])]
+        if not len(cells) or len(found) > 64 * width:
             break
-        single = np.zeros(len(text), dtype=[("text", "i8"), ("key", "u8"), ("sign", "i4")])
-        single["text"], single["key"], single["sign"] = text, left["key"][text, cell], left["count"][text, cell]
-        single = single[np.lexsort((single["sign"], single["key"], single["text"]))]
+        single = np.zeros(len(cells), dtype=[("text", "i8"), ("key", "u8"), ("sign", "i4")])
+        single["text"], single["key"], single["sign"] = cells // width, key[cells], count[cells]
+        order = np.lexsort((single["sign"], single["key"], single["text"]))
+        single = single[order]
         single = single[np.append(True, single[1:] != single[:-1])]
-        _toggle(left, single["text"], single["key"], -single["sign"])
+        # Only cells that have changed can show another single digest.
+        cells = np.unique(_toggle(columns, width, single["text"], single["key"], -single["sign"]))
         found.append(single)
-        if len(found) > 64 * left.shape[1]:
-            break
     every = np.concatenate(found) if found else np.zeros(0, dtype=[("text", "i8"), ("key", "u8"), ("sign", "i4")])
-    return every["text"], every["key"], every["sign"], ~((left["count"] != 0) | (left["key"] != 0)).any(axis=1)
+    full = ((count != 0) | (key != 0)).reshape(left.shape).any(axis=1)
+    return every["text"], every["key"], every["sign"], ~full
+
+
+def _differing(left: np.ndarray) -> np.ndarray:
+    """About how many digests each subtracted table holds, by how far its
+    counts scatter."""
+    counts = left["count"].reshape(len(left), HASHES, -1).astype(float)
+    cells = counts.shape[2]
+    scatter = (counts ** 2).sum(axis=2) - counts.sum(axis=2) ** 2 / cells
+    return scatter.mean(axis=1) / (1 - 1 / cells) if cells > 1 else scatter.mean(axis=1)
 
 
 def differences(old: Paragraphs, new: Paragraphs, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, digest and sign of every paragraph that only one version has.
 
-    Texts whose tables can't be peeled are sketched again at four times the size,
-    from their paragraphs, until all are resolved.
+    Texts whose tables can't be peeled are sketched again from their paragraphs,
+    at least twice as large and with room for what the last table seems to
+    hold, until all are resolved.
     """
-    open_texts, found = np.arange(old.texts), []
-    while len(open_texts):
-        text, key, sign, done = peel(subtract(sketch(old, cells), sketch(new, cells)))
+    size, found = np.full(old.texts, cells), []
+    while size.any():
+        cells = int(size[size > 0].min())
+        chosen = np.flatnonzero(size == cells)
+        left = subtract(sketch(old.only(chosen), cells), sketch(new.only(chosen), cells))
+        text, key, sign, done = peel(left)
         kept = done[text]
-        found.append((open_texts[text[kept]], key[kept], sign[kept]))
-        again = np.nonzero(~done)[0]
-        old, new, open_texts, cells = old.only(again), new.only(again), open_texts[again], cells * 4
+        found.append((chosen[text[kept]], key[kept], sign[kept]))
+        times = np.maximum(1, np.ceil(np.log2(np.maximum(1.6 * _differing(left) / cells, 1)))).astype(int)
+        size[chosen] = np.where(done, 0, cells << times)
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int),) * 3
 
 
@@ -150,7 +177,7 @@ def _print(tables: np.ndarray) -> list[str]:
 
 
 def compare_versions(versions: DataFrame, text: str, others: Sequence[str], cells: int = 24,
-                     rows: int = 1000) -> DataFrame:
+                     rows: int = 1000, most_bytes: int = 16 << 20) -> DataFrame:
     """Fingerprint ``text`` and each of ``others`` and compare them row by row.
 
     Keeps the columns that are no texts and adds ``fingerprint``, and for each
@@ -158,7 +185,8 @@ def compare_versions(versions: DataFrame, text: str, others: Sequence[str], cell
     paragraphs over the sum of both counts; 1 for two empty texts),
     ``<name>_removed`` and ``<name>_added`` (how many paragraphs only the
     first or only the other text has).  Null texts count as empty; own
-    columns named like the new ones give way.
+    columns named like the new ones give way.  ``rows`` rows are compared at
+    once, fewer if their texts have more than ``most_bytes``.
     """
     texts = [text, *others]
     made = {"fingerprint": "string"}
@@ -172,8 +200,13 @@ def compare_versions(versions: DataFrame, text: str, others: Sequence[str], cell
 
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in parts:
-            for at in range(0, whole.num_rows, rows):
-                part = whole.slice(at, rows)
+            held = np.cumsum(sum(pc.fill_null(pc.binary_length(whole[t]), 0).to_numpy(zero_copy_only=False).astype("int64")
+                                 for t in texts))
+            at = end = 0
+            while end < whole.num_rows:
+                at, before = end, held[end - 1] if end else 0
+                end = max(at + 1, min(at + rows, int(np.searchsorted(held, before + most_bytes, "right"))))
+                part = whole.slice(at, end - at)
                 known: dict[str, np.ndarray] = {}  # a text may also be another row's version
                 own = Paragraphs.of(part[text].to_pylist(), known)
                 out = [_print(sketch(own, cells))]

@@ -43,3 +43,5 @@ def test_versions_side_by_side(spark):
     assert (out[1]["edited_removed"], out[1]["edited_added"]) == (2, 2)
     assert out[3]["fingerprint"] == out[3]["edited_fingerprint"] != out[2]["fingerprint"]
     assert compare_versions(versions.limit(0), "text", ["edited"]).count() == 0
+    parts = compare_versions(versions.coalesce(1), "text", ["edited"], rows=3, most_bytes=10).collect()
+    assert {r["doc_id"]: r for r in parts} == out
