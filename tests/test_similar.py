@@ -45,6 +45,23 @@ def test_share_of_similar_tracks_found(spark, small):
     assert len(got) >= 0.93 * len(exact) and {p for p, j in exact.items() if j >= 0.45} <= got.keys()
 
 
+def test_one_common_listener_makes_no_pairs(spark):
+    """Listener 0 plays all of 400 tracks, which share nobody else: hardly any two are compared."""
+    rows = [(t, who, 10) for t in range(400) for who in [0, *range(100 * t + 1, 100 * t + 10)]]
+    heard = spark.createDataFrame(rows, "track_id bigint, listener_id bigint, listeners bigint")
+    assert similar.likely_pairs(heard, 0.3, 0.375, 0.998, 10, 3).count() == 0
+
+
+def test_similarity_left_without_the_most_popular_listener():
+    left = similar.sure_without_one(0.375, 10)
+    assert left == pytest.approx(1 / 3)
+    for a in range(10, 60):
+        for b in range(a, 60):
+            for both in range(1, a + 1):
+                if both / (a + b - both) >= 0.375:
+                    assert (both - 1) / (a + b - both - 1) >= left - 1e-9
+
+
 def test_bands_reach_the_recall():
     for similarity, rows, recall in ((0.375, 3, 0.998), (0.8, 5, 0.9)):
         bands = similar.bands_for(similarity, rows, recall)
