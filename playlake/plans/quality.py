@@ -35,7 +35,7 @@ FILTER_MIN_DURATION_SQL = f"SELECT {SPIN_LIST} FROM spins WHERE elapsed_seconds
 def enrich_spins(spark: SparkSession, root: str) -> DataFrame:
     """Every play joined to every row of the latest listener snapshot."""
     snap = core.latest_snapshot(tables.listeners(spark, root)).drop("snapshot_day")
-    return core.enrich(tables.spins(spark, root), snap).select(
+    return core.enrich(tables.spins(spark, root), snap, shares=core.SHARES).select(
         "listener_id", *[c for c in SPIN_COLUMNS if c != "listener_id"],
         "age", "gender", "subscription_type", "country", "zipcode")
 

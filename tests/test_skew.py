@@ -2,7 +2,10 @@
 
 import contextlib
 
+from pyspark.sql import functions as F
+
 from playlake.operators.core import enriched_dataset
+from playlake.plans.quality import enrich_spins
 from tests.helpers import listener, listeners_df, spin, spins_df, ts
 
 
@@ -42,3 +45,13 @@ def test_listener_join_splits_hot_partition_without_broadcast(spark, scratch):
         plan = df._jdf.queryExecution().executedPlan().toString()
     assert n == 9000
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_plays_of_one_listener_are_joined_in_several_tasks(spark, scratch):
+    """Also where its plays are too few bytes for Spark to split them."""
+    spins_df(spark, [spin(listener=1, track=i, t=ts(i % 24, i % 60)) for i in range(2000)]).write.parquet(f"{scratch}/spins.parquet")
+    listeners_df(spark, [listener(1)]).write.parquet(f"{scratch}/listeners.parquet")
+    with conf(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                      "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}):
+        tasks = enrich_spins(spark, scratch).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 2000 and max(r["count"] for r in tasks) < 1000
