@@ -59,7 +59,7 @@ DEDUPE_SPINS_SQL = f"SELECT DISTINCT {SPIN_LIST} FROM spins"
 def preview_join(spark: SparkSession, root: str) -> DataFrame:
     """Five rows of the spins joined to the latest snapshot, under a total order."""
     snap = core.snapshot_rows(tables.listeners(spark, root))
-    joined = core.enrich(tables.spins(spark, root), snap).select(*core.DATASET_COLUMNS)
+    joined = core.enrich(tables.spins(spark, root), snap, shares=core.SHARES).select(*core.DATASET_COLUMNS)
     return core.preview(joined, 5, core.DATASET_COLUMNS)
 
 
