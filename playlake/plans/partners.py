@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlake.operators.core import count_by, enriched_dataset
+from playlake.operators.core import SHARES, count_by, enriched_dataset, join_dealt
 from playlake.plans.reports import ENRICHED_DATASET_SQL
 from playlake.session import saved, work_dir
 from playlake.sources import tables
@@ -35,10 +35,10 @@ def partner_delivery(spark: SparkSession, root: str, out: str | None = None) ->
     ``out/without_partner`` and counted under a null partner.
     """
     out = out or work_dir(spark, "partner-delivery")
-    plays = enriched_dataset(tables.spins(spark, root), tables.listeners(spark, root))
+    plays = enriched_dataset(tables.spins(spark, root), tables.listeners(spark, root), shares=SHARES)
     partners = track_partners(tables.track_log(spark, root))
-    credited = saved(plays.withColumns({"artist": _name("artist_name"), "title": _name("track_title")})
-                     .join(partners, ["artist", "title"], "left").drop("artist", "title"))
+    named = plays.withColumns({"artist": _name("artist_name"), "title": _name("track_title")})
+    credited = saved(join_dealt(named, partners, ["artist", "title"], "left").drop("artist", "title"))
     report = saved(count_by(credited, REPORT_GROUPS))
     for name, rows in (("dataset", credited), ("report", report)):
         # Large partners are written by several tasks, small ones by one.

@@ -1,10 +1,12 @@
 """Hot keys: a listener with a large share of plays must not land in one task."""
 
 import contextlib
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from playlake.operators.core import enriched_dataset
+from playlake.operators.core import enriched_dataset, join_dealt
 from playlake.plans.quality import enrich_spins
 from tests.helpers import listener, listeners_df, spin, spins_df, ts
 
@@ -55,3 +57,14 @@ def test_plays_of_one_listener_are_joined_in_several_tasks(spark, scratch):
                       "spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "8"}):
         tasks = enrich_spins(spark, scratch).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) == 2000 and max(r["count"] for r in tasks) < 1000
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_dealt_join_gives_the_rows_of_a_plain_one(spark, how):
+    """Repeated and unmatched rows and null keys and values stay as they are."""
+    fact = spark.createDataFrame([(i % 5 or None, "a", i % 3 or None) for i in range(200)], "k int, name string, v int")
+    names = spark.createDataFrame([(1, "a", "x"), (1, "a", "y"), (2, "a", None), (3, "b", "z"), (None, "a", "n")],
+                                  "k int, name string, of string")
+    dealt, plain = join_dealt(fact, names, ["k", "name"], how), fact.join(names, ["k", "name"], how)
+    assert dealt.columns == plain.columns
+    assert Counter(map(tuple, dealt.collect())) == Counter(map(tuple, plain.collect()))
