@@ -2,16 +2,19 @@
 
 A text is split into words by a pattern.  Each word starts as single bytes;
 again and again the neighbours whose joint bytes have the lowest rank merge,
-the leftmost first.  Candidates wait in buckets, one per rank, under a
-hierarchy of bitmaps in which the next rank is found by its lowest set bits,
-so a word of a million bytes costs little more a byte than a short one.  All
-new words of some texts share the buckets, as no merge crosses their borders.
+the leftmost first.  Short words take their steps side by side, one merge of
+every word at a time, as columns of NumPy arrays.  In long words candidates
+wait in buckets, one per rank, under a hierarchy of bitmaps in which the next
+rank is found by its lowest set bits, so a word of a million bytes costs little
+more a byte than one of a hundred.  All long words of some texts share the
+buckets, as no merge crosses their borders.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from itertools import batched
 
@@ -27,7 +30,13 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Words whose ids a worker remembers, and the longest of them.
 KNOWN_WORDS, KNOWN_LENGTH = 300_000, 64
 #: Words and characters handled at once.
-PART = 200_000
+PART = 100_000
+#: Texts encoded or decoded before their results are passed on.
+ROWS = 500
+#: The most bytes of a short word, and how many short words merge side by side.
+SHORT, SIDE_BY_SIDE = 64, 4096
+#: Above every candidate of a short word.
+NO_PAIR = np.iinfo(np.int64).max
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -77,6 +86,32 @@ class RankQueue:
         return rank, sorted(self.buckets.pop(rank))
 
 
+class PairTable:
+    """Tokens numbered from 0, single bytes first, and the rank of any two joined."""
+
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        numbers = {bytes([b]): b for b in range(256)}
+        for token in ranks:
+            numbers.setdefault(token, len(numbers))
+        #: Stands beside a word's first and last token and joins with none.
+        self.border = len(numbers)
+        #: Each token's rank; -1 for a byte that is no token.
+        self.ranks = np.array([ranks.get(token, -1) for token in numbers])
+        self.numbers = np.zeros(max(ranks.values(), default=0) + 1, np.int64)
+        self.numbers[list(ranks.values())] = [numbers[token] for token in ranks]
+        pairs = [(numbers[token[:i]] * (self.border + 1) + numbers[token[i:]], rank) for token, rank in ranks.items()
+                 for i in range(1, len(token)) if token[:i] in numbers and token[i:] in numbers]
+        keys, joint = np.array([*pairs, (NO_PAIR, 0)], np.int64).T
+        order = np.argsort(keys)
+        self.keys, self.joint = keys[order], joint[order]
+
+    def candidates(self, left: np.ndarray, right: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Rank and place in one number for tokens that join, else ``NO_PAIR``."""
+        keys = left * (self.border + 1) + right
+        at = np.searchsorted(self.keys, keys)
+        return np.where(self.keys[at] == keys, self.joint[at] * SHORT + places, NO_PAIR)
+
+
 class Encoder:
     """Encodes texts, remembering words."""
 
@@ -86,9 +121,63 @@ class Encoder:
         self.single = np.array([ranks.get(bytes([b]), -1) for b in range(256)])
         self.double = np.array([ranks.get(bytes([a, b]), -1) for a in range(256) for b in range(256)])
         self.queue = RankQueue(max(ranks.values(), default=0) + 1)
+        self.pairs = PairTable(ranks)
 
     def merge(self, words: list[bytes]) -> list[bytes]:
         """Ids of each word's tokens, as little-endian unsigned 32-bit integers."""
+        order = sorted(range(len(words)), key=lambda i: len(words[i]))
+        short = bisect_right(order, SHORT, key=lambda i: len(words[i]))
+        out = [b""] * len(words)
+        for some in batched(order[:short], SIDE_BY_SIDE):
+            for i, ids in zip(some, self.merge_short([words[i] for i in some])):
+                out[i] = ids
+        if short < len(order):
+            for i, ids in zip(order[short:], self.merge_long([words[i] for i in order[short:]])):
+                out[i] = ids
+        return out
+
+    def merge_short(self, words: list[bytes]) -> list[bytes]:
+        """:meth:`merge` for words of at most ``SHORT`` bytes."""
+        pairs, n = self.pairs, len(words)
+        lengths = np.array([*map(len, words)])
+        longest = int(lengths.max(initial=0))
+        if not longest:
+            return [b""] * n
+        # Row p holds the token that starts at byte p of each word; the last
+        # row is the border after a word and, as row -1, before it.
+        padded = np.frombuffer(b"".join(w.ljust(longest, b"\0") for w in words), np.uint8).reshape(n, longest).T
+        rows = np.arange(longest + 1)[:, None]
+        tokens = np.full((longest + 1, n), pairs.border)
+        inside = rows[:-1] < lengths
+        tokens[:-1][inside] = padded[inside]
+        following, before = np.repeat(rows + 1, n, axis=1), np.repeat(rows - 1, n, axis=1)
+        best = np.full((longest + 1, n), NO_PAIR)
+        ranks = self.double[padded[:-1].astype(np.int64) << 8 | padded[1:]]
+        joins = (ranks >= 0) & inside[1:]
+        best[:-2][joins] = (ranks * SHORT + rows[:-2])[joins]
+        column = np.arange(n)  # the words that still merge, and their columns of ``best``
+        while column.size:
+            lowest = best.min(axis=0)
+            going = lowest < NO_PAIR
+            if going.sum() < 0.8 * going.size:
+                column, best, lowest = column[going], best[:, going], lowest[going]
+                going = slice(None)
+            here = np.arange(column.size)[going]
+            word, place = column[going], lowest[going] % SHORT
+            gone = following[place, word]
+            after, first = following[gone, word], before[place, word]
+            token = pairs.numbers[lowest[going] // SHORT]
+            tokens[place, word], tokens[gone, word] = token, -1
+            following[place, word], before[after, word] = after, place
+            best[gone, here] = NO_PAIR
+            best[place, here] = pairs.candidates(token, tokens[after, word], place)
+            best[first, here] = pairs.candidates(tokens[first, word], token, first)
+        ids = np.where((tokens >= 0) & (tokens < pairs.border), pairs.ranks[np.minimum(tokens, pairs.border - 1)], -1).T
+        out, cuts = ids[ids >= 0].astype("<u4").tobytes(), np.cumsum([0, *(4 * (ids >= 0).sum(axis=1))]).tolist()
+        return [out[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def merge_long(self, words: list[bytes]) -> list[bytes]:
+        """:meth:`merge` for words of any length."""
         data, get, queue = b"".join(words), self.ranks.get, self.queue
         buckets, n = queue.buckets, len(data)
         starts = np.cumsum([0, *map(len, words)])
@@ -205,6 +294,13 @@ def kept_encoder(name: str, ranks: dict[bytes, int], pattern: str) -> Encoder:
     return ENCODERS[name]
 
 
+def slices(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows in pieces of at most ``ROWS``, so that a worker holds few results."""
+    for part in parts:
+        for at in range(0, len(part) or 1, ROWS):
+            yield part.slice(at, ROWS)
+
+
 def encode_text(text: Column, ranks: dict[bytes, int], pattern: str = PATTERN) -> Column:
     """Token ids of each text as binary, four bytes an id, the lowest first.
 
@@ -217,7 +313,7 @@ def encode_text(text: Column, ranks: dict[bytes, int], pattern: str = PATTERN) -
     @F.arrow_udf("binary")
     def of(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = kept_encoder(name, ranks, pattern)
-        for part in parts:
+        for part in slices(parts):
             yield pa.array(encoder.encode(x.as_py() for x in part), pa.binary())
 
     return of(text)
@@ -230,7 +326,7 @@ def decode_tokens(tokens: Column, ranks: dict[bytes, int]) -> Column:
     @F.arrow_udf("binary")
     def of(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = {rank: token for token, rank in ranks.items()}
-        for part in parts:
+        for part in slices(parts):
             yield pa.array([None if ids is None else b"".join(map(known.__getitem__, np.frombuffer(ids, "<u4").tolist()))
                             for ids in part.to_pylist()], pa.binary())
 
